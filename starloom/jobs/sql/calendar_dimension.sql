@@ -1,0 +1,8 @@
+-- One row per day of 2011 to 2014, keyed by the day's offset plus one.
+SELECT CAST(row_number() OVER (ORDER BY range) AS BIGINT) AS date_key,
+       CAST(range AS DATE) AS date_sql,
+       CAST(month(range) AS INTEGER) AS month_number,
+       monthname(range) AS month_name,
+       CAST(year(range) AS INTEGER) AS year,
+       CAST(day(range) AS INTEGER) AS day_of_month
+FROM range(TIMESTAMP '2011-01-01', TIMESTAMP '2015-01-01', INTERVAL 1 DAY)
