@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.jobs.audits import DISTINCT_RSD, EXACT_BELOW
+from starloom.jobs.audits import EXACT_BELOW, approx_distinct
 from starloom.jobs.shared import replayed_warehouse, src
 from starloom.operators.keys import broadcast_if_small
 from starloom.operators.transforms import day_window, filter_online
@@ -114,7 +114,7 @@ def sales_by_customer_version(spark: SparkSession, source_dir: str) -> DataFrame
 def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: exact online order count and an approximate count of distinct buyers.
 
-    Buyers are counted with a HyperLogLog sketch in one pass; months estimated below a few hundred buyers are
+    Buyers are counted with an HLL sketch in one pass; months estimated below a few hundred buyers are
     recounted exactly, which is cheap at that size and makes small counts exact.
     """
     orders = day_window(
@@ -124,7 +124,7 @@ def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
         through=BUYERS_END,
     ).select(F.trunc(F.to_date("order_date"), "month").alias("month"), "customer_id")
     approx = orders.groupBy("month").agg(
-        F.count(F.lit(1)).alias("orders"), F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("_sl_approx")
+        F.count(F.lit(1)).alias("orders"), approx_distinct(orders, "customer_id").alias("_sl_approx")
     ).checkpoint(eager=True)
     small = approx.where(F.col("_sl_approx") < EXACT_BELOW).select("month")
     exact = (

@@ -79,16 +79,20 @@ def lookup_key(
     df_key: str | None = None,
     strict: bool = True,
     broadcast_limit: int | None = None,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Add `sk` to every row of `df` by matching `df[df_key]` with `dim[nk]`.
 
     A row without a match gets NULL and no row is ever repeated: the dimension side is first reduced to one row per
     natural key. With `strict`, a natural key that matches several dimension rows is an error (for a key that a row
     of `df` probes); without it, the lowest surrogate key is taken. With `broadcast_limit`, the reduced side is
-    broadcast when it is proven to hold at most that many rows.
+    broadcast when it is proven to hold at most that many rows; `broadcast` is for a side whose size is bounded by
+    construction.
     """
     side = _lookup_side(dim, nk, sk, strict)
-    if broadcast_limit is not None:
+    if broadcast:
+        side = F.broadcast(side)
+    elif broadcast_limit is not None:
         side = broadcast_if_small(side, broadcast_limit)
     key = df_key or nk
     return df.join(side, df[key] == side["_sl_nk"], "left").drop("_sl_nk")

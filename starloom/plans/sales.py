@@ -70,6 +70,9 @@ class Lookups:
     customers: DataFrame  # individual_customer_id, individual_customer_key
     products: DataFrame  # product_id, product_key
     strict: bool = True
+    # The calendar holds one row per day of a fixed range (tens of thousands of rows at most), so it is broadcast
+    # without a size check.
+    calendar_bounded: bool = True
 
 
 def stage_sales(
@@ -98,7 +101,14 @@ def stage_sales(
     )
     staged = staged.withColumn("order_day", F.to_date("order_date"))
     staged = lookup_key(
-        staged, lookups.calendar, "date_sql", "date_key", "order_day", lookups.strict, broadcast_limit=BROADCAST_ROW_LIMIT
+        staged,
+        lookups.calendar,
+        "date_sql",
+        "date_key",
+        "order_day",
+        lookups.strict,
+        broadcast_limit=None if lookups.calendar_bounded else BROADCAST_ROW_LIMIT,
+        broadcast=lookups.calendar_bounded,
     )
     return staged.select(*STAGED_COLUMNS)
 

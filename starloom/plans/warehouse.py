@@ -67,16 +67,30 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     # -- reading -------------------------------------------------------------------------------------------------
 
     def _commit_log(self) -> list:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return []
-            raise
+        """The commit records, read once per handle and refreshed by this handle's own commits."""
+        if self._log is None:
+            try:
+                self._log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                    raise
+                self._log = []
+        return self._log
+
+    def refresh(self) -> Warehouse:
+        """Forget the cached commit log, to see commits made through other handles."""
+        self._log = None
+        return self
+
+    def _read(self, schema: T.StructType, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def latest(self, at: int | None = None) -> Commit | None:
         """The latest commit (or the one of run `at`), None for a warehouse never written."""
@@ -109,8 +123,10 @@ class Warehouse:
         schema = T.StructType.fromJson(entry["schema"])
         parts = entry["parts"]
         if not with_run:
-            return self.spark.read.schema(schema).parquet(*[p["path"] for p in parts])
-        frames = [self.spark.read.schema(schema).parquet(p["path"]).withColumn("run", F.lit(p["run"])) for p in parts]
+            return self._read(schema, [p["path"] for p in parts])
+        if not parts:
+            return self._read(schema, []).withColumn("run", F.lit(None).cast("int"))
+        frames = [self._read(schema, [p["path"]]).withColumn("run", F.lit(p["run"])) for p in parts]
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame)
@@ -186,14 +202,14 @@ class Run:
         return self.wh.spark.read.schema(df.schema).parquet(path)
 
     def empty(self, name: str, schema: T.StructType) -> None:
-        """Make table `name` empty with the given schema (its earlier folders stay on disk, unreferenced)."""
-        self.replace(name, self.wh.spark.createDataFrame([], schema))
+        """Make table `name` an empty table of the given schema: a manifest entry without files (earlier folders
+        stay on disk, unreferenced)."""
+        self.tables[name] = {"schema": json.loads(schema.json()), "parts": []}
 
     def table(self, name: str) -> DataFrame:
         """A table as this attempt sees it: its own writes, or the last committed state."""
         entry = self.tables[name]
-        schema = T.StructType.fromJson(entry["schema"])
-        return self.wh.spark.read.schema(schema).parquet(*[p["path"] for p in entry["parts"]])
+        return self.wh._read(T.StructType.fromJson(entry["schema"]), [p["path"] for p in entry["parts"]])
 
     def commit(self, watermark: dt.date | None) -> None:
         """Append the commit record; this single small write makes the run visible."""
@@ -208,3 +224,4 @@ class Run:
         self.wh.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.wh.root}/_commits"
         )
+        self.wh.refresh()
