@@ -160,7 +160,9 @@ def current_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def _dimension_history(first: DataFrame, snapshots: list[DataFrame], spec, history: str) -> DataFrame:
     dim = first.checkpoint(eager=True)
     for batch, snapshot in zip((1, 2), snapshots):
-        dim = scd2(dim, snapshot, spec, BATCH_WATERMARKS[batch], history).dimension.checkpoint(eager=True)
+        result = scd2(dim, snapshot, spec, BATCH_WATERMARKS[batch], history)
+        dim = result.dimension.checkpoint(eager=True)
+        result.release()
     return dim
 
 

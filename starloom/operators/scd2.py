@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,10 +54,18 @@ CUSTOMER_SPEC = DimensionSpec("individual_customer_key", "individual_customer_id
 
 @dataclass
 class Scd2Result:
-    """The whole dimension after a run, and the members the run classified (natural key, change class)."""
+    """The whole dimension after a run, and the members the run classified (natural key, change class).
+
+    Both are lazy and share one persisted classification; call `release` once they have been written.
+    """
 
     dimension: DataFrame
     classes: DataFrame
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 def _bounds(watermark: dt.date | str) -> tuple[Column, Column]:
@@ -111,7 +120,8 @@ def scd2_current(
         .when(F.col("_sl_nk").isNull(), F.lit(DELETED))
         .when(differs, F.lit(CHANGED))
     )
-    classified = joined.withColumn("_sl_class", change_class)
+    # The classification feeds the kept versions, the new versions and the classes: computed once.
+    classified = joined.withColumn("_sl_class", change_class).persist(StorageLevel.MEMORY_AND_DISK)
 
     kept = classified.where(F.col(sk).isNotNull()).select(
         sk,
@@ -127,7 +137,7 @@ def scd2_current(
     classes = classified.where(F.col("_sl_class").isNotNull()).select(
         F.coalesce(F.col(nk), F.col("_sl_nk")).alias(nk), F.col("_sl_class").alias("change_class")
     )
-    return Scd2Result(history.unionByName(kept).unionByName(fresh), classes)
+    return Scd2Result(history.unionByName(kept).unionByName(fresh), classes, (classified,))
 
 
 def scd2_all_history(
@@ -141,7 +151,7 @@ def scd2_all_history(
     closes, opens = _bounds(watermark)
     nk, sk = spec.natural_key, spec.surrogate_key
     dim = dim.select(*spec.columns)
-    snap = snapshot.select(nk, *spec.tracked)
+    snap = snapshot.select(nk, *spec.tracked).persist(StorageLevel.MEMORY_AND_DISK)
     known = dim.select(nk).distinct()
 
     new = snap.join(known, nk, "left_anti").withColumn("_sl_class", F.lit(NEW))
@@ -170,7 +180,7 @@ def scd2_all_history(
         .unionByName(changed.select(nk, "_sl_class"))
         .withColumnRenamed("_sl_class", "change_class")
     )
-    return Scd2Result(updated.unionByName(fresh), classes)
+    return Scd2Result(updated.unionByName(fresh), classes, (snap,))
 
 
 def scd2(

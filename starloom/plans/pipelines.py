@@ -240,21 +240,23 @@ def incremental_load(
         return LoadResult(wh, None, skipped=True)
     run = wh.begin("incremental")
     run.on_write = progress
-
-    product_run = scd2(
-        run.table(D_PRODUCT), dims.product_snapshot_for_dimension(sources.products), PRODUCT_SPEC, watermark, history
-    )
-    products = run.replace(D_PRODUCT, product_run.dimension, sort_by=("product_key",))
-    run.append(PRODUCT_CHANGES, product_run.classes.withColumn("run", F.lit(run.seq)))
-    customer_run = scd2(
-        run.table(D_CUSTOMER),
-        dims.customer_snapshot_for_dimension(sources.individuals),
-        CUSTOMER_SPEC,
-        watermark,
-        history,
-    )
-    customers = run.replace(D_CUSTOMER, customer_run.dimension, sort_by=("individual_customer_key",))
-    run.append(CUSTOMER_CHANGES, customer_run.classes.withColumn("run", F.lit(run.seq)))
+    # Each snapshot feeds the classification, the new versions and the change classes: built once per run.
+    products_now = dims.product_snapshot_for_dimension(sources.products).persist(StorageLevel.MEMORY_AND_DISK)
+    buyers_now = dims.customer_snapshot_for_dimension(sources.individuals).persist(StorageLevel.MEMORY_AND_DISK)
+    product_run = customer_run = None
+    try:
+        product_run = scd2(run.table(D_PRODUCT), products_now, PRODUCT_SPEC, watermark, history)
+        products = run.replace(D_PRODUCT, product_run.dimension, sort_by=("product_key",))
+        run.append(PRODUCT_CHANGES, product_run.classes.withColumn("run", F.lit(run.seq)))
+        customer_run = scd2(run.table(D_CUSTOMER), buyers_now, CUSTOMER_SPEC, watermark, history)
+        customers = run.replace(D_CUSTOMER, customer_run.dimension, sort_by=("individual_customer_key",))
+        run.append(CUSTOMER_CHANGES, customer_run.classes.withColumn("run", F.lit(run.seq)))
+    finally:
+        for result in (product_run, customer_run):
+            if result is not None:
+                result.release()
+        products_now.unpersist()
+        buyers_now.unpersist()
 
     calendar = run.table(D_DATE)
     extension = dims.extend_calendar(spark, calendar, as_of)

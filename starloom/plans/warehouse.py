@@ -43,6 +43,20 @@ COMMIT_SCHEMA = T.StructType(
 APPENDED = ("f_internet_sales", "quarantine")
 
 
+def literal_rows(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
+    """A small DataFrame of literal rows in one partition, built on the JVM side (no Python worker is started)."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    frames = [
+        spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out.coalesce(1)
+
+
 class WarehouseError(RuntimeError):
     """A load was refused: the warehouse is not in the state the load requires."""
 
@@ -89,7 +103,7 @@ class Warehouse:
 
     def _read(self, schema: T.StructType, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return literal_rows(self.spark, schema, [])
         return self.spark.read.schema(schema).parquet(*paths)
 
     def latest(self, at: int | None = None) -> Commit | None:
@@ -136,7 +150,7 @@ class Warehouse:
         """The watermark as a one-row table (no row when none is stored)."""
         value = self.watermark()
         schema = T.StructType([T.StructField("last_updated", T.DateType(), True)])
-        return self.spark.createDataFrame([] if value is None else [(value,)], schema)
+        return literal_rows(self.spark, schema, [] if value is None else [(value,)])
 
     # -- writing -------------------------------------------------------------------------------------------------
 
@@ -221,7 +235,5 @@ class Run:
             dt.datetime.now().replace(microsecond=0),
             json.dumps({"tables": self.tables, "stats": self.stats}),
         )
-        self.wh.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.wh.root}/_commits"
-        )
+        literal_rows(self.wh.spark, COMMIT_SCHEMA, [row]).write.mode("append").parquet(f"{self.wh.root}/_commits")
         self.wh.refresh()
