@@ -197,3 +197,108 @@ def scd2(
     if history == "all":
         return scd2_all_history(dim, snapshot, spec, watermark, open_end)
     raise ValueError(f"history must be 'current' or 'all', not {history!r}")
+
+
+# -- The same run, step by step ------------------------------------------------------------------------------------
+#
+# The four steps the original scripts ran one after another. Composed in this order they give exactly the fused run
+# above (the tests check it); they are kept for callers that need one step alone, e.g. only expiring deleted members.
+
+
+def _open(dim: DataFrame, spec: DimensionSpec, open_end: dt.datetime) -> DataFrame:
+    return dim.where(F.col(spec.valid_to) == F.lit(open_end).cast("timestamp_ntz"))
+
+
+def _compared(dim: DataFrame, spec: DimensionSpec, history: str, open_end: dt.datetime) -> DataFrame:
+    """The versions a run compares against: the open ones, or all of them."""
+    return _open(dim, spec, open_end) if history == "current" else dim
+
+
+def scd2_insert_new(
+    dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec, watermark, history: str = "current",
+    open_end: dt.datetime = OPEN_END,
+) -> DataFrame:
+    """Add an open version for each snapshot member the compared versions lack."""
+    _, opens = _bounds(watermark)
+    nk = spec.natural_key
+    dim = dim.select(*spec.columns)
+    new = snapshot.select(nk, *spec.tracked).join(
+        _compared(dim, spec, history, open_end).select(nk), nk, "left_anti"
+    ).withColumn("_sl_class", F.lit(NEW))
+    return dim.unionByName(_new_versions(new, spec, max_key(dim, spec.surrogate_key), opens, open_end))
+
+
+def scd2_expire_deleted(
+    dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec, watermark, history: str = "current",
+    open_end: dt.datetime = OPEN_END,
+) -> DataFrame:
+    """Close the members missing from the snapshot: their open version, or every version in all-history mode."""
+    closes, _ = _bounds(watermark)
+    nk = spec.natural_key
+    dim = dim.select(*spec.columns)
+    gone = dim.select(nk).distinct().join(snapshot.select(nk), nk, "left_anti").withColumn("_sl_gone", F.lit(True))
+    marked = dim.join(gone, nk, "left")
+    close = F.col("_sl_gone") & (
+        (F.col(spec.valid_to) == F.lit(open_end).cast("timestamp_ntz")) if history == "current" else F.lit(True)
+    )
+    return marked.select(
+        *[F.when(close, closes).otherwise(F.col(c)).alias(c) if c == spec.valid_to else F.col(c) for c in spec.columns]
+    )
+
+
+def scd2_detect_changed(
+    dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec, history: str = "current",
+    open_end: dt.datetime = OPEN_END,
+) -> DataFrame:
+    """Snapshot rows of known members whose tracked attributes equal none of the compared versions (NULL-safe)."""
+    from starloom.operators.transforms import except_rows
+
+    nk = spec.natural_key
+    cols = [nk, *spec.tracked]
+    compared = _compared(dim, spec, history, open_end).select(*cols)
+    return except_rows(snapshot.select(*cols), compared).join(compared.select(nk).distinct(), nk, "left_semi")
+
+
+def scd2_version_changed(
+    dim: DataFrame, changed: DataFrame, spec: DimensionSpec, watermark, history: str = "current",
+    open_end: dt.datetime = OPEN_END,
+) -> DataFrame:
+    """Close the earlier version(s) of each changed member and add an open version with the new values."""
+    closes, opens = _bounds(watermark)
+    nk = spec.natural_key
+    dim = dim.select(*spec.columns)
+    hit = changed.select(nk).distinct().withColumn("_sl_hit", F.lit(True))
+    marked = dim.join(hit, nk, "left")
+    close = F.col("_sl_hit") & (
+        (F.col(spec.valid_to) == F.lit(open_end).cast("timestamp_ntz")) if history == "current" else F.lit(True)
+    )
+    closed = marked.select(
+        *[F.when(close, closes).otherwise(F.col(c)).alias(c) if c == spec.valid_to else F.col(c) for c in spec.columns]
+    )
+    rows = changed.select(nk, *spec.tracked).withColumn("_sl_class", F.lit(CHANGED))
+    return closed.unionByName(_new_versions(rows, spec, max_key(dim, spec.surrogate_key), opens, open_end))
+
+
+def scd2_stepwise(
+    dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec, watermark, history: str = "current",
+    open_end: dt.datetime = OPEN_END,
+) -> DataFrame:
+    """New, then deleted, then changed, each step reading what the previous one produced."""
+    step1 = scd2_insert_new(dim, snapshot, spec, watermark, history, open_end).checkpoint()
+    step2 = scd2_expire_deleted(step1, snapshot, spec, watermark, history, open_end).checkpoint()
+    changed = scd2_detect_changed(step2, snapshot, spec, history, open_end)
+    return scd2_version_changed(step2, changed, spec, watermark, history, open_end)
+
+
+def scd2_products(dim: DataFrame, products: DataFrame, watermark, history: str = "current") -> Scd2Result:
+    """One run on the product dimension from a catalogue snapshot (product_id, name, list_price)."""
+    from starloom.plans.dimensions import product_snapshot_for_dimension
+
+    return scd2(dim, product_snapshot_for_dimension(products), PRODUCT_SPEC, watermark, history)
+
+
+def scd2_customers(dim: DataFrame, individuals: DataFrame, watermark, history: str = "current") -> Scd2Result:
+    """One run on the customer dimension from a private-buyer snapshot (customer_id, first_name, last_name)."""
+    from starloom.plans.dimensions import customer_snapshot_for_dimension
+
+    return scd2(dim, customer_snapshot_for_dimension(individuals), CUSTOMER_SPEC, watermark, history)

@@ -127,14 +127,20 @@ def customer_snapshot_for_dimension(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def extract_persons(customers: DataFrame, persons: DataFrame) -> DataFrame:
+    """Every account with a person, store contacts included, with the person's raw names:
+    (customer_id, person_id, first_name, last_name)."""
+    accounts = customers.where(F.col("person_id").isNotNull()).select("customer_id", "person_id")
+    names = persons.select(F.col("business_entity_id").alias("person_id"), "first_name", "last_name")
+    return accounts.join(names, "person_id", "inner")
+
+
 def person_dimension(customers: DataFrame, persons: DataFrame) -> DataFrame:
     """First-draft customer dimension keyed by person: every account with a person, store contacts included.
 
     A person behind two accounts gives two rows; keys follow (person_id, customer_id).
     """
-    accounts = customers.where(F.col("person_id").isNotNull()).select("customer_id", "person_id")
-    names = persons.select(F.col("business_entity_id").alias("person_id"), "first_name", "last_name")
-    rows = fill_unknown(accounts.join(names, "person_id", "inner"), ["first_name", "last_name"])
+    rows = fill_unknown(extract_persons(customers, persons), ["first_name", "last_name"])
     keyed = assign_surrogate_keys(rows, "individual_customer_key", ["person_id", "customer_id"])
     return keyed.select(
         "individual_customer_key",

@@ -172,6 +172,10 @@ class Warehouse:
         run.commit(source.watermark)
         return clone
 
+    def set_watermark(self, value: dt.date | None) -> None:
+        """Commit a run that changes nothing but the watermark (e.g. to rewind it before reloading a window)."""
+        self.begin("watermark").commit(value)
+
     def begin(self, kind: str, run: int | None = None) -> Run:
         """Start an attempt at the next run (or at run number `run`)."""
         latest = self.latest()
@@ -215,6 +219,22 @@ class Run:
         self.tables[name] = {"schema": json.loads(df.schema.json()), "parts": parts}
         return self.wh.spark.read.schema(df.schema).parquet(path)
 
+    def append_rows(self, name: str, df: DataFrame) -> DataFrame:
+        """`INSERT ... SELECT` into named columns: `df` is aligned to the table's columns by name, columns it lacks
+        become NULL, and the rows are appended."""
+        schema = T.StructType.fromJson(self.tables[name]["schema"])
+        present = set(df.columns)
+        extra = present - set(schema.fieldNames())
+        if extra:
+            raise WarehouseError(f"{name} has no column(s) {sorted(extra)}")
+        aligned = df.select(
+            *[
+                (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields
+            ]
+        )
+        return self.append(name, aligned)
+
     def empty(self, name: str, schema: T.StructType) -> None:
         """Make table `name` an empty table of the given schema: a manifest entry without files (earlier folders
         stay on disk, unreferenced)."""

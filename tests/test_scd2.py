@@ -116,3 +116,29 @@ def test_empty_snapshot_closes_everything(spark):
     result = scd2(first, product_snapshot_for_dimension(spark.createDataFrame([], schema)), PRODUCT_SPEC, W1)
     assert result.dimension.where(F.col("valid_to") == F.lit(OPEN_END)).count() == 0
     assert result.dimension.count() == 3
+
+
+@pytest.mark.parametrize("history", ["current", "all"])
+def test_stepwise_equals_fused_on_extracts(spark, history):
+    from conftest import scale_dir
+    from starloom.jobs.shared import src
+    from starloom.operators.changes import customer_snapshot, product_snapshot
+    from starloom.operators.scd2 import CUSTOMER_SPEC, scd2_stepwise
+    from starloom.plans.dimensions import customer_dimension, customer_snapshot_for_dimension, extract_individuals
+
+    source_dir = scale_dir("sf0.01")
+    products = src(spark, source_dir, "src_product")
+    dim = product_dimension(products).checkpoint()
+    snapshot = product_snapshot_for_dimension(product_snapshot(products, src(spark, source_dir, "product_changes"), 1))
+    fused = scd2(dim, snapshot, PRODUCT_SPEC, W1, history).dimension
+    assert rows(fused) == rows(scd2_stepwise(dim, snapshot, PRODUCT_SPEC, W1, history))
+
+    customers, persons = src(spark, source_dir, "src_customer"), src(spark, source_dir, "src_person")
+    cdim = customer_dimension(extract_individuals(customers, persons)).checkpoint()
+    csnap = customer_snapshot_for_dimension(
+        customer_snapshot(customers, persons, src(spark, source_dir, "customer_changes"), 1)
+    )
+    as_tuples = lambda df: sorted(tuple(r) for r in df.collect())
+    assert as_tuples(scd2(cdim, csnap, CUSTOMER_SPEC, W1, history).dimension) == as_tuples(
+        scd2_stepwise(cdim, csnap, CUSTOMER_SPEC, W1, history)
+    )
