@@ -104,10 +104,10 @@ def incremental_load_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
         pl.incremental_load(spark, wh.root, sources, as_of, progress=stop_after_two)
     except StopRun:
         pass
-    if wh.watermark() != pl.INITIAL_WATERMARK:
+    if wh.refresh().watermark() != pl.INITIAL_WATERMARK:
         raise RuntimeError("a stopped run moved the watermark")
     pl.incremental_load(spark, wh.root, sources, as_of)
-    return wh.table(pl.FACT)
+    return wh.refresh().table(pl.FACT)
 
 
 def full_load(spark: SparkSession, source_dir: str) -> DataFrame:
