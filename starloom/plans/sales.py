@@ -6,9 +6,11 @@ lookup or measure fails is rejected instead of silently dropped, and the rest ar
 (day, customer, product).
 
 Join order is chosen for scale. The customer key is looked up on the headers, before they are paired with lines
-(there are about 3.4 lines per order, so the shuffle by customer moves the smaller side). Headers and lines then meet
-in one shuffle by order id; the distinct-lines step reuses that partitioning. Product and calendar keys come from
-sides whose size is checked before they are broadcast: the catalogue and the calendar do not grow with the orders.
+(there are about 3.4 lines per order, so the shuffle by customer moves the smaller side). Headers and lines are paired
+by an inner join, which AQE may split on either side should one order carry a huge share of the lines, plus an anti
+join that adds the orders without lines (a left join could not be split on its line side). Product and calendar keys
+come from sides whose size is checked or bounded before they are broadcast: the catalogue and the calendar do not
+grow with the orders.
 """
 
 from __future__ import annotations
@@ -45,12 +47,24 @@ SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 
 def distinct_lines(lines: DataFrame, cols: Sequence[str] = LINE_COLUMNS) -> DataFrame:
-    """Order lines with identical repeated deliveries counted once, hash partitioned by order id.
+    """Order lines with identical repeated deliveries counted once.
 
-    Copies are identical, so deduplicating on the columns the loads use is exact. The partitioning by order id is the
-    one the header join needs, so the deduplication adds no shuffle of its own.
+    Copies are identical, so deduplicating on the columns the loads use is exact. The deduplication hashes whole rows
+    (never one hot key) and drops copies map-side before its shuffle.
     """
-    return lines.select(*cols).repartition("sales_order_id").dropDuplicates()
+    return lines.select(*cols).dropDuplicates()
+
+
+def pair_with_lines(heads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each header with each of its lines, and one row with NULL line columns for a header without lines.
+
+    The same rows as `heads LEFT JOIN lines`, built as an inner join (splittable on both sides under skew) plus the
+    headers whose order id is absent from the lines (an anti join against the lines' distinct order ids).
+    """
+    matched = heads.join(lines, "sales_order_id", "inner")
+    with_lines = lines.select("sales_order_id").distinct()
+    lineless = heads.join(with_lines, "sales_order_id", "left_anti")
+    return matched.unionByName(lineless, allowMissingColumns=True)
 
 
 def online_order_rows(
@@ -87,9 +101,7 @@ def stage_sales(
     heads = lookup_key(
         heads, lookups.customers, "individual_customer_id", "individual_customer_key", "customer_id", lookups.strict
     )
-    staged = heads.join(distinct_lines(lines), "sales_order_id", "left").withColumnRenamed(
-        "product_id", "line_product_id"
-    )
+    staged = pair_with_lines(heads, distinct_lines(lines)).withColumnRenamed("product_id", "line_product_id")
     staged = lookup_key(
         staged,
         lookups.products,
@@ -134,7 +146,7 @@ def fact_rows(staged: DataFrame) -> DataFrame:
 def sales_extract(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Online orders with their distinct lines by left joins; product_id is NULL when the catalogue lacks it."""
     catalogue = products.select(F.col("product_id").alias("_sl_pid")).distinct()
-    staged = online_order_rows(orders).join(distinct_lines(lines), "sales_order_id", "left")
+    staged = pair_with_lines(online_order_rows(orders), distinct_lines(lines))
     staged = staged.join(catalogue, staged["product_id"] == catalogue["_sl_pid"], "left")
     return staged.select(
         "sales_order_id",
