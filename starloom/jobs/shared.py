@@ -17,7 +17,7 @@ from starloom.operators.changes import customer_snapshot, product_snapshot
 from starloom.plans.dimensions import extract_individuals
 from starloom.plans.pipelines import INITIAL_WATERMARK, SalesSources, incremental_load, initial_load
 from starloom.plans.warehouse import Warehouse
-from starloom.runtime import new_work_dir
+from starloom.runtime import application_id, new_work_dir
 from starloom.sources import read_source
 
 # The incremental runs replayed after the initial load: change batch and the day the run loads through.
@@ -50,7 +50,7 @@ def sources_for_batch(spark: SparkSession, source_dir: str, batch: int) -> Sales
 
 
 def _memo(spark: SparkSession, source_dir: str, label: str, build) -> str:
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), label)
+    key = (application_id(spark), source_dir.rstrip("/"), label)
     with _lock:
         root = _warehouses.get(key)
         if root is None:

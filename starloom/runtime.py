@@ -13,10 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _conf(spark: SparkSession, key: str) -> str | None:
+    try:
+        return spark.conf.get(key, None)
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; in local mode without one, a fresh folder is made and registered."""
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
+    configured = _conf(spark, "spark.checkpoint.dir") or sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
@@ -28,6 +35,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def application_id(spark: SparkSession) -> str:
+    """The running application's id, which scopes work shared between jobs of one application."""
+    return _conf(spark, "spark.app.id") or spark.sparkContext.applicationId
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of `label`."""
     return f"{shared_dir(spark)}/starloom/{label}-{uuid.uuid4().hex[:12]}"
