@@ -195,9 +195,12 @@ class Run:
         self.folder = f"{wh.root}/runs/{seq:06d}-{self.attempt}"
         self.tables = tables
         self.on_write: Callable[[str], None] | None = None
+        self._written: dict[str, int] = {}
 
     def _write(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = ()) -> str:
-        path = f"{self.folder}/{name}"
+        count = self._written.get(name, 0)
+        self._written[name] = count + 1
+        path = f"{self.folder}/{name}" if count == 0 else f"{self.folder}/{name}.{count}"
         writer = df.sortWithinPartitions(*sort_by) if sort_by else df
         writer.write.mode("errorifexists").parquet(path)
         if self.on_write is not None:
