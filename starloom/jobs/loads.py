@@ -30,20 +30,20 @@ def _fact(wh: Warehouse, at: int) -> DataFrame:
 
 def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily sales fact loaded by the initial load up to watermark 2013-12-31."""
-    wh = replayed_warehouse(spark, source_dir)
+    wh = replayed_warehouse(spark, source_dir, through_run=0)
     return _fact(wh, run_seq(wh, "initial"))
 
 
 def sales_fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows of the initial load that failed a key lookup or a measure."""
-    wh = replayed_warehouse(spark, source_dir)
+    wh = replayed_warehouse(spark, source_dir, through_run=0)
     seq = run_seq(wh, "initial")
     return wh.table(pl.QUARANTINE, with_run=True, at=seq).where(F.col("run") == seq).select(*REJECT_COLUMNS)
 
 
 def merged_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows of the initial load formed from two or more staged rows, with how many rows and orders merged."""
-    wh = replayed_warehouse(spark, source_dir)
+    wh = replayed_warehouse(spark, source_dir, through_run=0)
     seq = run_seq(wh, "initial")
     sources = sources_for_batch(spark, source_dir, 0)
     lookups = pl._lookups(
@@ -60,20 +60,20 @@ def merged_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole fact after incremental run 1: the initial rows plus the delta through 2014-03-31."""
-    wh = replayed_warehouse(spark, source_dir)
+    wh = replayed_warehouse(spark, source_dir, through_run=1)
     return _fact(wh, run_seq(wh, "incremental", 1))
 
 
 def incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact rows incremental run 1 appended."""
-    wh = replayed_warehouse(spark, source_dir)
+    wh = replayed_warehouse(spark, source_dir, through_run=1)
     seq = run_seq(wh, "incremental", 1)
     return wh.table(pl.FACT, with_run=True, at=seq).where(F.col("run") == seq).drop("run")
 
 
 def incremental_fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows of incremental run 1 rejected for a failed lookup or measure."""
-    wh = replayed_warehouse(spark, source_dir)
+    wh = replayed_warehouse(spark, source_dir, through_run=1)
     seq = run_seq(wh, "incremental", 1)
     return wh.table(pl.QUARANTINE, with_run=True, at=seq).where(F.col("run") == seq).select(*REJECT_COLUMNS)
 
@@ -89,7 +89,7 @@ def incremental_load_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     The run starts from a clone of the initial load. The stopped attempt's files are never committed, so the rerun
     starts from the same state and must give the same warehouse as one clean run.
     """
-    base = replayed_warehouse(spark, source_dir)
+    base = replayed_warehouse(spark, source_dir, through_run=0)
     wh = base.clone_into(new_work_dir(spark, "rerun"), at=run_seq(base, "initial"))
     batch, as_of = RUNS[0]
     sources = sources_for_batch(spark, source_dir, batch)
@@ -141,13 +141,13 @@ def line_level_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after one current-mode history run on change batch 1."""
-    wh = replayed_warehouse(spark, source_dir)
+    wh = replayed_warehouse(spark, source_dir, through_run=1)
     return wh.table(pl.D_PRODUCT, at=run_seq(wh, "incremental", 1))
 
 
 def customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The individual-customer dimension after one current-mode history run on change batch 1."""
-    wh = replayed_warehouse(spark, source_dir)
+    wh = replayed_warehouse(spark, source_dir, through_run=1)
     return wh.table(pl.D_CUSTOMER, at=run_seq(wh, "incremental", 1))
 
 

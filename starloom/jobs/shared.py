@@ -49,26 +49,26 @@ def sources_for_batch(spark: SparkSession, source_dir: str, batch: int) -> Sales
     )
 
 
-def _memo(spark: SparkSession, source_dir: str, label: str, build) -> str:
-    key = (application_id(spark), source_dir.rstrip("/"), label)
+def replayed_warehouse(
+    spark: SparkSession, source_dir: str, through_run: int = len(RUNS), history: str = "current"
+) -> Warehouse:
+    """The shared warehouse after the initial load and the first `through_run` incremental runs (all by default).
+
+    Built once per application and source folder, and only as far as asked: a later call that needs more runs adds
+    them to the same warehouse, so every earlier state stays readable at its own run.
+    """
+    key = (application_id(spark), source_dir.rstrip("/"), history)
     with _lock:
         root = _warehouses.get(key)
         if root is None:
-            root = new_work_dir(spark, label)
-            build(root)
+            root = new_work_dir(spark, f"replay-{history}")
+            initial_load(spark, root, sources_for_batch(spark, source_dir, 0))
             _warehouses[key] = root
-    return root
-
-
-def replayed_warehouse(spark: SparkSession, source_dir: str, history: str = "current") -> Warehouse:
-    """The warehouse after the initial load (run 1) and both incremental runs (runs 2 and 3)."""
-
-    def build(root: str) -> None:
-        initial_load(spark, root, sources_for_batch(spark, source_dir, 0))
-        for batch, as_of in RUNS:
+        wh = Warehouse(spark, root)
+        done = sum(1 for c in wh.history() if c.kind == "incremental")
+        for batch, as_of in RUNS[done:through_run]:
             incremental_load(spark, root, sources_for_batch(spark, source_dir, batch), as_of, history=history)
-
-    return Warehouse(spark, _memo(spark, source_dir, f"replay-{history}", build))
+        return wh.refresh()
 
 
 def run_seq(wh: Warehouse, kind: str, occurrence: int = 1) -> int:
