@@ -60,7 +60,9 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     return df
 
 
-def _lookup_side(dim: DataFrame, nk: str, sk: str, strict: bool) -> DataFrame:
+def _lookup_side(dim: DataFrame, nk: str, sk: str, strict: bool, unique: bool = False) -> DataFrame:
+    if unique:
+        return dim.where(F.col(nk).isNotNull()).select(F.col(nk).alias("_sl_nk"), F.col(sk).cast("bigint").alias(sk))
     agg = dim.where(F.col(nk).isNotNull()).groupBy(nk).agg(F.min(sk).alias(sk), F.count(F.lit(1)).alias("_sl_n"))
     if strict:
         value = F.when(
@@ -80,6 +82,7 @@ def lookup_key(
     strict: bool = True,
     broadcast_limit: int | None = None,
     broadcast: bool = False,
+    unique: bool = False,
 ) -> DataFrame:
     """Add `sk` to every row of `df` by matching `df[df_key]` with `dim[nk]`.
 
@@ -87,9 +90,9 @@ def lookup_key(
     natural key. With `strict`, a natural key that matches several dimension rows is an error (for a key that a row
     of `df` probes); without it, the lowest surrogate key is taken. With `broadcast_limit`, the reduced side is
     broadcast when it is proven to hold at most that many rows; `broadcast` is for a side whose size is bounded by
-    construction.
+    construction. `unique` skips the reduction for a dimension unique on `nk` by construction (a generated calendar).
     """
-    side = _lookup_side(dim, nk, sk, strict)
+    side = _lookup_side(dim, nk, sk, strict, unique)
     if broadcast:
         side = F.broadcast(side)
     elif broadcast_limit is not None:

@@ -84,8 +84,8 @@ class Lookups:
     customers: DataFrame  # individual_customer_id, individual_customer_key
     products: DataFrame  # product_id, product_key
     strict: bool = True
-    # The calendar holds one row per day of a fixed range (tens of thousands of rows at most), so it is broadcast
-    # without a size check.
+    # The calendar is generated with one row per day of a fixed range (tens of thousands of rows at most), so it is
+    # broadcast without a size check and needs no reduction to one row per day.
     calendar_bounded: bool = True
 
 
@@ -121,6 +121,7 @@ def stage_sales(
         lookups.strict,
         broadcast_limit=None if lookups.calendar_bounded else BROADCAST_ROW_LIMIT,
         broadcast=lookups.calendar_bounded,
+        unique=lookups.calendar_bounded,
     )
     return staged.select(*STAGED_COLUMNS)
 

@@ -44,17 +44,15 @@ APPENDED = ("f_internet_sales", "quarantine")
 
 
 def literal_rows(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
-    """A small DataFrame of literal rows in one partition, built on the JVM side (no Python worker is started)."""
+    """A small DataFrame of literal rows, built on the JVM side as one array of structs (no Python worker)."""
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    frames = [
-        spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
-        for row in rows
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
     ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.coalesce(1)
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+    )
 
 
 class WarehouseError(RuntimeError):
