@@ -46,7 +46,7 @@ def merged_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = replayed_warehouse(spark, source_dir, through_run=0)
     seq = run_seq(wh, "initial")
     sources = sources_for_batch(spark, source_dir, 0)
-    lookups = pl._lookups(
+    lookups = pl.key_lookups(
         wh.table(pl.D_DATE, at=seq), wh.table(pl.D_CUSTOMER, at=seq), wh.table(pl.D_PRODUCT, at=seq)
     )
     staged = stage_sales(sources.orders, sources.lines, lookups, through=pl.INITIAL_WATERMARK)

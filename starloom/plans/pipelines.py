@@ -148,7 +148,8 @@ def create_warehouse(spark: SparkSession, root: str, progress: Progress | None =
     return wh
 
 
-def _lookups(calendar: DataFrame, customers: DataFrame, products: DataFrame, strict: bool = True) -> Lookups:
+def key_lookups(calendar: DataFrame, customers: DataFrame, products: DataFrame, strict: bool = True) -> Lookups:
+    """The three dimensions reduced to the (natural key, surrogate key) pairs the fact lookups need."""
     return Lookups(
         calendar.select("date_sql", "date_key"),
         customers.select("individual_customer_id", "individual_customer_key"),
@@ -209,7 +210,7 @@ def initial_load(
     customers = run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from))
     products = run.replace(D_PRODUCT, dims.product_dimension(sources.products, valid_from))
     staged = stage_sales(
-        sources.orders, sources.lines, _lookups(calendar, customers, products), through=watermark
+        sources.orders, sources.lines, key_lookups(calendar, customers, products), through=watermark
     )
     _load_staged(run, staged, on_violation)
     run.commit(watermark)
@@ -266,7 +267,7 @@ def incremental_load(
     staged = stage_sales(
         sources.orders,
         sources.lines,
-        _lookups(calendar, current_rows(customers), current_rows(products)),
+        key_lookups(calendar, current_rows(customers), current_rows(products)),
         after=watermark,
         through=as_of,
     )
@@ -292,7 +293,7 @@ def full_load(
     calendar = run.replace(D_DATE, dims.calendar_dimension(spark, calendar_start, calendar_end))
     customers = run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from=None))
     products = run.replace(D_PRODUCT, dims.product_dimension(sources.products, valid_from=None))
-    staged = stage_sales(sources.orders, sources.lines, _lookups(calendar, customers, products, strict=False))
+    staged = stage_sales(sources.orders, sources.lines, key_lookups(calendar, customers, products, strict=False))
     _load_staged(run, staged, "quarantine")
     run.commit(None)
     return LoadResult(wh, run.seq)
@@ -334,7 +335,7 @@ def history_reload(
     run.tables.pop(FACT, None)
     run.tables.pop(QUARANTINE, None)
     staged = stage_sales(
-        sources.orders, sources.lines, _lookups(calendar, customers, products, strict=False), through=cutoff
+        sources.orders, sources.lines, key_lookups(calendar, customers, products, strict=False), through=cutoff
     )
     _load_staged(run, staged, "quarantine")
     run.commit(cutoff)

@@ -39,10 +39,6 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
-# Tables whose runs add rows rather than replace the table.
-APPENDED = ("f_internet_sales", "quarantine")
-
-
 def literal_rows(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
     """A small DataFrame of literal rows, built on the JVM side as one array of structs (no Python worker)."""
     if not rows:

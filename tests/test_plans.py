@@ -51,7 +51,7 @@ def test_staging_pushes_filters_and_prunes_columns(spark):
     wh = replayed_warehouse(spark, source_dir)
     seq = run_seq(wh, "initial")
     sources = sources_for_batch(spark, source_dir, 0)
-    lookups = pl._lookups(wh.table(pl.D_DATE, at=seq), wh.table(pl.D_CUSTOMER, at=seq), wh.table(pl.D_PRODUCT, at=seq))
+    lookups = pl.key_lookups(wh.table(pl.D_DATE, at=seq), wh.table(pl.D_CUSTOMER, at=seq), wh.table(pl.D_PRODUCT, at=seq))
     plan = plan_of(fact_rows(stage_sales(sources.orders, sources.lines, lookups, through="2013-12-31")))
     assert "EqualTo(online_order_flag,true)" in plan
     assert "LessThan(order_date,2014-01-01T00:00)" in plan
