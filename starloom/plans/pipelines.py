@@ -30,6 +30,7 @@ from starloom.plans.sales import (
     stage_sales,
 )
 from starloom.plans.warehouse import Run, Warehouse, WarehouseError
+from starloom.runtime import concurrently
 
 INITIAL_WATERMARK = dt.date(2013, 12, 31)
 
@@ -206,9 +207,11 @@ def initial_load(
         raise WarehouseError(f"{root} is already loaded (watermark {latest.watermark}); use an incremental load")
     run = wh.begin("initial")
     run.on_write = progress
-    calendar = run.replace(D_DATE, dims.calendar_dimension(spark, calendar_start, calendar_end))
-    customers = run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from))
-    products = run.replace(D_PRODUCT, dims.product_dimension(sources.products, valid_from))
+    calendar, customers, products = concurrently(
+        lambda: run.replace(D_DATE, dims.calendar_dimension(spark, calendar_start, calendar_end)),
+        lambda: run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from)),
+        lambda: run.replace(D_PRODUCT, dims.product_dimension(sources.products, valid_from)),
+    )
     staged = stage_sales(
         sources.orders, sources.lines, key_lookups(calendar, customers, products), through=watermark
     )
@@ -244,18 +247,23 @@ def incremental_load(
     # Each snapshot feeds the classification, the new versions and the change classes: built once per run.
     products_now = dims.product_snapshot_for_dimension(sources.products).persist(StorageLevel.MEMORY_AND_DISK)
     buyers_now = dims.customer_snapshot_for_dimension(sources.individuals).persist(StorageLevel.MEMORY_AND_DISK)
-    product_run = customer_run = None
+    results: dict[str, object] = {}
+
+    def version(table: str, classes_table: str, dim_now: DataFrame, spec, sort_key: str) -> DataFrame:
+        result = scd2(run.table(table), dim_now, spec, watermark, history)
+        results[table] = result
+        written = run.replace(table, result.dimension, sort_by=(sort_key,))
+        run.append(classes_table, result.classes.withColumn("run", F.lit(run.seq)))
+        return written
+
     try:
-        product_run = scd2(run.table(D_PRODUCT), products_now, PRODUCT_SPEC, watermark, history)
-        products = run.replace(D_PRODUCT, product_run.dimension, sort_by=("product_key",))
-        run.append(PRODUCT_CHANGES, product_run.classes.withColumn("run", F.lit(run.seq)))
-        customer_run = scd2(run.table(D_CUSTOMER), buyers_now, CUSTOMER_SPEC, watermark, history)
-        customers = run.replace(D_CUSTOMER, customer_run.dimension, sort_by=("individual_customer_key",))
-        run.append(CUSTOMER_CHANGES, customer_run.classes.withColumn("run", F.lit(run.seq)))
+        products, customers = concurrently(
+            lambda: version(D_PRODUCT, PRODUCT_CHANGES, products_now, PRODUCT_SPEC, "product_key"),
+            lambda: version(D_CUSTOMER, CUSTOMER_CHANGES, buyers_now, CUSTOMER_SPEC, "individual_customer_key"),
+        )
     finally:
-        for result in (product_run, customer_run):
-            if result is not None:
-                result.release()
+        for result in results.values():
+            result.release()
         products_now.unpersist()
         buyers_now.unpersist()
 
@@ -290,9 +298,11 @@ def full_load(
         raise WarehouseError(f"{root} is not empty; a full load starts from an empty warehouse")
     run = wh.begin("full")
     run.on_write = progress
-    calendar = run.replace(D_DATE, dims.calendar_dimension(spark, calendar_start, calendar_end))
-    customers = run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from=None))
-    products = run.replace(D_PRODUCT, dims.product_dimension(sources.products, valid_from=None))
+    calendar, customers, products = concurrently(
+        lambda: run.replace(D_DATE, dims.calendar_dimension(spark, calendar_start, calendar_end)),
+        lambda: run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from=None)),
+        lambda: run.replace(D_PRODUCT, dims.product_dimension(sources.products, valid_from=None)),
+    )
     staged = stage_sales(sources.orders, sources.lines, key_lookups(calendar, customers, products, strict=False))
     _load_staged(run, staged, "quarantine")
     run.commit(None)
@@ -327,11 +337,11 @@ def history_reload(
     reset_tables(wh, [FACT, QUARANTINE, D_CUSTOMER, D_PRODUCT, D_DATE], progress)
     run = wh.begin("reload")
     run.on_write = progress
-    calendar = run.replace(
-        D_DATE, dims.calendar_dimension(spark, dims.LONG_CALENDAR_START, dims.LONG_CALENDAR_END)
+    calendar, customers, products = concurrently(
+        lambda: run.replace(D_DATE, dims.calendar_dimension(spark, dims.LONG_CALENDAR_START, dims.LONG_CALENDAR_END)),
+        lambda: run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from=None)),
+        lambda: run.replace(D_PRODUCT, dims.product_dimension(sources.products, valid_from, open_end)),
     )
-    customers = run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from=None))
-    products = run.replace(D_PRODUCT, dims.product_dimension(sources.products, valid_from, open_end))
     run.tables.pop(FACT, None)
     run.tables.pop(QUARANTINE, None)
     staged = stage_sales(
@@ -356,11 +366,13 @@ def line_level_load(
     wh = Warehouse(spark, root)
     run = wh.begin("line_level")
     run.on_write = progress
-    person_dim = run.replace("d_person", dims.person_dimension(customers, persons))
-    product_dim = run.replace(
-        D_PRODUCT, dims.product_dimension(products.select("product_id", "name", "list_price"), valid_from=None)
+    person_dim, product_dim, order_date_dim = concurrently(
+        lambda: run.replace("d_person", dims.person_dimension(customers, persons)),
+        lambda: run.replace(
+            D_PRODUCT, dims.product_dimension(products.select("product_id", "name", "list_price"), valid_from=None)
+        ),
+        lambda: run.replace("d_order_date", dims.order_date_dimension(orders)),
     )
-    order_date_dim = run.replace("d_order_date", dims.order_date_dimension(orders))
     run.replace(
         "f_internet_sales_lines", line_fact(orders, lines, customers, person_dim, product_dim, order_date_dim)
     )

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_nam
         .config("spark.driver.memory", "8g")
     )
     return builder.getOrCreate()
+
+
+def concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs from driver threads; results in order, first error raised.
+
+    Steps that share no data (two dimensions, several tables) can then use the cluster at the same time instead of
+    one after the other.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
