@@ -24,20 +24,28 @@ BUYERS_END = dt.date(2014, 6, 30)
 
 
 def monthly_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly quantity, revenue and distinct buyers per product, all product versions together."""
+    """Monthly quantity, revenue and distinct buyers per product, all product versions together.
+
+    The fact is first summed to (month, product version, buyer version), which needs only the broadcast calendar;
+    that smaller result is what meets the customer dimension.
+    """
     wh = replayed_warehouse(spark, source_dir)
     calendar = F.broadcast(wh.table(pl.D_DATE).select("date_key", "year", "month_number"))
     products = broadcast_if_small(wh.table(pl.D_PRODUCT).select("product_key", "product_id"))
     customers = wh.table(pl.D_CUSTOMER).select("individual_customer_key", "individual_customer_id")
-    rows = (
+    monthly = (
         wh.table(pl.FACT)
         .join(calendar, "date_key")
-        .join(products, "product_key")
-        .join(customers, "individual_customer_key")
+        .groupBy("year", "month_number", "product_key", "individual_customer_key")
+        .agg(
+            F.sum(F.col("product_quantity").cast("bigint")).alias("q"),
+            F.sum("line_total").alias("t"),
+        )
     )
+    rows = monthly.join(products, "product_key").join(customers, "individual_customer_key")
     return rows.groupBy("year", "month_number", "product_id").agg(
-        F.sum(F.col("product_quantity").cast("bigint")).alias("quantity"),
-        F.sum("line_total").cast("decimal(38,6)").alias("line_total"),
+        F.sum("q").cast("bigint").alias("quantity"),
+        F.sum("t").cast("decimal(38,6)").alias("line_total"),
         F.countDistinct("individual_customer_id").alias("buyers"),
     )
 
@@ -45,16 +53,21 @@ def monthly_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_customers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten private buyers with the highest revenue in each year, ties to the smaller id.
 
-    The rank filter lets Spark keep only the leading rows of each year inside every task before the shuffle, so a
-    year's whole buyer list never gathers in one task.
+    Revenue is summed per (year, buyer version) next to the broadcast calendar before the customer dimension is
+    joined. The rank filter lets Spark keep only the leading rows of each year inside every task before the shuffle,
+    so a year's whole buyer list never gathers in one task.
     """
     wh = replayed_warehouse(spark, source_dir)
     calendar = F.broadcast(wh.table(pl.D_DATE).select("date_key", "year"))
     customers = wh.table(pl.D_CUSTOMER).select("individual_customer_key", "individual_customer_id")
-    per_key = wh.table(pl.FACT).groupBy("date_key", "individual_customer_key").agg(F.sum("line_total").alias("t"))
+    per_key = (
+        wh.table(pl.FACT)
+        .join(calendar, "date_key")
+        .groupBy("year", "individual_customer_key")
+        .agg(F.sum("line_total").alias("t"))
+    )
     revenue = (
-        per_key.join(calendar, "date_key")
-        .join(customers, "individual_customer_key")
+        per_key.join(customers, "individual_customer_key")
         .groupBy("year", "individual_customer_id")
         .agg(F.sum("t").cast("decimal(38,6)").alias("line_total"))
     )

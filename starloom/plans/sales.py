@@ -193,9 +193,10 @@ def line_fact(
         customers.select("customer_id", "person_id"), "customer_id", "inner"
     )
     staged = distinct_lines(lines, cols).join(heads, "sales_order_id", "inner")
+    # The order-date key is looked up while the rows are still partitioned by order id.
+    staged = lookup_key(staged, order_date_dim, "date_id", "date_key", "sales_order_id")
     staged = lookup_key(staged, person_dim, "individual_customer_id", "individual_customer_key", "person_id", strict=False)
     staged = lookup_key(staged, product_dim, "product_id", "product_key", "product_id", broadcast_limit=BROADCAST_ROW_LIMIT)
-    staged = lookup_key(staged, order_date_dim, "date_id", "date_key", "sales_order_id")
     ok = (
         F.col("date_key").isNotNull()
         & F.col("individual_customer_key").isNotNull()
