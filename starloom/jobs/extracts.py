@@ -32,11 +32,6 @@ def online_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar of the versioned star: every day of 2011 to 2014, keyed from 1."""
-    return dims.calendar_dimension(spark, dims.CALENDAR_START, dims.CALENDAR_END)
-
-
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """First version of the individual-customer dimension: repaired names, first validity stamps, dense keys."""
     return dims.customer_dimension(individual_customers(spark, source_dir))
