@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import OPEN_END, as_date, month_name, month_name_case
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.operators.transforms import fill_unknown, filter_individuals, filter_online, stamp_validity
+from starloom.operators.transforms import conform, fill_unknown, filter_individuals, filter_online, stamp_validity
 
 # The first validity start of every member loaded by the initial load.
 FIRST_VALID_FROM = dt.datetime(2011, 5, 31)
@@ -94,14 +94,7 @@ def product_dimension(
     start_after: int = 0,
 ) -> DataFrame:
     """The product dimension from (product_id, name, list_price) rows of the whole catalogue, unfiltered."""
-    rows = fill_unknown(
-        products.select(
-            "product_id",
-            F.col("name").alias("product_name"),
-            F.col("list_price").cast("decimal(19,4)").alias("current_price"),
-        ),
-        ["product_name"],
-    )
+    rows = product_snapshot_for_dimension(products)
     if valid_from is not None:
         rows = stamp_validity(rows, valid_from, open_end)
     return assign_surrogate_keys(rows, "product_key", ["product_id"], start_after)
@@ -109,14 +102,12 @@ def product_dimension(
 
 def product_snapshot_for_dimension(snapshot: DataFrame) -> DataFrame:
     """A catalogue snapshot shaped like the tracked product attributes, a NULL name read as 'Unknown'."""
-    return fill_unknown(
-        snapshot.select(
-            "product_id",
-            F.col("name").alias("product_name"),
-            F.col("list_price").cast("decimal(19,4)").alias("current_price"),
-        ),
-        ["product_name"],
+    shaped = conform(
+        snapshot,
+        {"product_id": "product_id", "product_name": "name", "current_price": "list_price"},
+        {"current_price": "decimal(19,4)"},
     )
+    return fill_unknown(shaped, ["product_name"])
 
 
 def customer_snapshot_for_dimension(snapshot: DataFrame) -> DataFrame:

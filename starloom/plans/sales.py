@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import actual_unit_price
 from starloom.operators.keys import BROADCAST_ROW_LIMIT, lookup_key
-from starloom.operators.transforms import day_window, filter_online, merge_to_grain
+from starloom.operators.transforms import computed_columns, day_window, filter_online, merge_to_grain
 
 FACT_KEYS = ("date_key", "individual_customer_key", "product_key")
 FACT_MEASURES = {"product_quantity": ("order_qty", "int"), "line_total": ("line_total", "decimal(38,6)")}
@@ -203,7 +203,7 @@ def line_fact(
         & F.col("product_key").isNotNull()
         & F.col("order_qty").between(SMALLINT_MIN, SMALLINT_MAX)
     )
-    return staged.where(ok).select(
+    rows = staged.where(ok).select(
         "date_key",
         "individual_customer_key",
         "product_key",
@@ -211,5 +211,6 @@ def line_fact(
         "line_total",
         "unit_price",
         F.col("unit_price_discount").alias("discount_unit_price"),
-        actual_unit_price("unit_price", "unit_price_discount").alias("actual_unit_price"),
     )
+    # The actual price is derived from its own row when the row is written, as a stored computed column would be.
+    return computed_columns(rows, {"actual_unit_price": actual_unit_price("unit_price", "discount_unit_price")})
