@@ -12,6 +12,7 @@ from starloom.functions.dates import (
     day_of,
     month_name,
     month_name_case,
+    ntz,
 )
 from starloom.functions.money import AMOUNT_TYPE, MONEY_TYPE, actual_unit_price, exact_sum
 
@@ -31,4 +32,5 @@ __all__ = [
     "exact_sum",
     "month_name",
     "month_name_case",
+    "ntz",
 ]

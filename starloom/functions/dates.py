@@ -85,6 +85,18 @@ def date_shift(d: Column | str, unit: str, n: int) -> Column:
     raise ValueError(f"unsupported unit {unit!r}")
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, built from its text so no session or machine time zone can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def literal(value, dtype) -> Column:
+    """A typed literal; wall-clock timestamps go through `ntz` so they keep their face value."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        return ntz(value).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
 def at_midnight(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import OPEN_END
+from starloom.functions.dates import OPEN_END, ntz
 
 
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -80,7 +80,7 @@ def versioned_integrity(
     """
     from pyspark.sql import Window
 
-    end = F.lit(open_end).cast("timestamp_ntz")
+    end = ntz(open_end)
     per_member = dim.groupBy(nk).agg(F.sum((F.col(valid_to) == end).cast("int")).alias("_sl_open"))
     open_versions = per_member.where(F.col("_sl_open") > 1).select(F.col(nk), F.lit("open_versions").alias("rule"))
 

@@ -27,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import OPEN_END, as_date, at_midnight
+from starloom.functions.dates import OPEN_END, as_date, at_midnight, ntz
 from starloom.operators.keys import assign_surrogate_keys, max_key
 
 NEW, DELETED, CHANGED = "new", "deleted", "changed"
@@ -71,8 +71,8 @@ class Scd2Result:
 def _bounds(watermark: dt.date | str) -> tuple[Column, Column]:
     w = at_midnight(as_date(watermark))
     return (
-        F.lit(w).cast("timestamp_ntz"),
-        F.lit(w + dt.timedelta(hours=1)).cast("timestamp_ntz"),
+        ntz(w),
+        ntz(w + dt.timedelta(hours=1)),
     )
 
 
@@ -91,7 +91,7 @@ def _new_versions(
         spec.natural_key,
         *spec.tracked,
         opens.alias(spec.valid_from),
-        F.lit(open_end).cast("timestamp_ntz").alias(spec.valid_to),
+        ntz(open_end).alias(spec.valid_to),
     )
 
 
@@ -105,7 +105,7 @@ def scd2_current(
     """One run against the open versions. `snapshot` holds the natural key and the tracked attributes, unique by key."""
     closes, opens = _bounds(watermark)
     nk, sk = spec.natural_key, spec.surrogate_key
-    end = F.lit(open_end).cast("timestamp_ntz")
+    end = ntz(open_end)
     is_open = F.col(spec.valid_to) == end
     dim = dim.select(*spec.columns)
     history = dim.where(~is_open | F.col(spec.valid_to).isNull())
@@ -206,7 +206,7 @@ def scd2(
 
 
 def _open(dim: DataFrame, spec: DimensionSpec, open_end: dt.datetime) -> DataFrame:
-    return dim.where(F.col(spec.valid_to) == F.lit(open_end).cast("timestamp_ntz"))
+    return dim.where(F.col(spec.valid_to) == ntz(open_end))
 
 
 def _compared(dim: DataFrame, spec: DimensionSpec, history: str, open_end: dt.datetime) -> DataFrame:
@@ -239,7 +239,7 @@ def scd2_expire_deleted(
     gone = dim.select(nk).distinct().join(snapshot.select(nk), nk, "left_anti").withColumn("_sl_gone", F.lit(True))
     marked = dim.join(gone, nk, "left")
     close = F.col("_sl_gone") & (
-        (F.col(spec.valid_to) == F.lit(open_end).cast("timestamp_ntz")) if history == "current" else F.lit(True)
+        (F.col(spec.valid_to) == ntz(open_end)) if history == "current" else F.lit(True)
     )
     return marked.select(
         *[F.when(close, closes).otherwise(F.col(c)).alias(c) if c == spec.valid_to else F.col(c) for c in spec.columns]
@@ -270,7 +270,7 @@ def scd2_version_changed(
     hit = changed.select(nk).distinct().withColumn("_sl_hit", F.lit(True))
     marked = dim.join(hit, nk, "left")
     close = F.col("_sl_hit") & (
-        (F.col(spec.valid_to) == F.lit(open_end).cast("timestamp_ntz")) if history == "current" else F.lit(True)
+        (F.col(spec.valid_to) == ntz(open_end)) if history == "current" else F.lit(True)
     )
     closed = marked.select(
         *[F.when(close, closes).otherwise(F.col(c)).alias(c) if c == spec.valid_to else F.col(c) for c in spec.columns]

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import OPEN_END, as_date, at_midnight
+from starloom.functions.dates import OPEN_END, as_date, at_midnight, ntz
 from starloom.functions.money import AMOUNT_TYPE
 
 UNKNOWN = "Unknown"
@@ -68,15 +68,15 @@ def stamp_validity(
     """Give every row the same validity start and the open end."""
     return df.withColumns(
         {
-            from_col: F.lit(valid_from).cast("timestamp_ntz"),
-            to_col: F.lit(open_end).cast("timestamp_ntz"),
+            from_col: ntz(valid_from),
+            to_col: ntz(open_end),
         }
     )
 
 
 def current_rows(dim: DataFrame, valid_to: str = "valid_to", open_end: dt.datetime | None = None) -> DataFrame:
     """The open version of each member: rows whose validity ends at the open end."""
-    return dim.where(F.col(valid_to) == F.lit(open_end or OPEN_END).cast("timestamp_ntz"))
+    return dim.where(F.col(valid_to) == ntz(open_end or OPEN_END))
 
 
 def computed_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
@@ -154,10 +154,10 @@ def day_window(
     cond = F.lit(True)
     if after is not None:
         start = at_midnight(as_date(after) + dt.timedelta(days=1))
-        cond = cond & (F.col(col) >= F.lit(start).cast("timestamp_ntz"))
+        cond = cond & (F.col(col) >= ntz(start))
     if through is not None:
         end = at_midnight(as_date(through) + dt.timedelta(days=1))
-        cond = cond & (F.col(col) < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (F.col(col) < ntz(end))
     return df.where(cond)
 
 

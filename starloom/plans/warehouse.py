@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.dates import literal
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.IntegerType(), False),
@@ -44,7 +46,7 @@ def literal_rows(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+        F.struct(*[literal(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
     ]
     return spark.range(1).select(F.inline(F.array(*structs))).select(
         *[F.col(f.name).cast(f.dataType) for f in schema.fields]

@@ -91,3 +91,22 @@ def test_calendar_covers_leap_day_and_extends(spark):
     ext = extend_calendar(spark, cal, "2012-03-03")
     assert [(r.date_key, r.date_sql) for r in ext.collect()] == [(4, dt.date(2012, 3, 2)), (5, dt.date(2012, 3, 3))]
     assert extend_calendar(spark, cal, "2012-03-01") is None
+
+
+def test_wall_clock_literals_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(1,)], "k int")
+            row = tr.stamp_validity(df, dt.datetime(2011, 5, 31)).first()
+            assert (row.valid_from, row.valid_to) == (dt.datetime(2011, 5, 31), dt.datetime(9999, 12, 31))
+            ts = spark.range(1).select(
+                F.lit("2013-12-31 23:59:59").cast("timestamp_ntz").alias("a"),
+                F.lit("2014-01-01 00:00:00").cast("timestamp_ntz").alias("b"),
+            )
+            late = ts.select(F.col("a").alias("t")).unionByName(ts.select(F.col("b").alias("t")))
+            assert tr.history_window(late, "t", "2013-12-31").count() == 1
+            assert tr.incremental_window(late, "t", "2013-12-31").count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
