@@ -76,10 +76,19 @@ def _bounds(watermark: dt.date | str) -> tuple[Column, Column]:
     )
 
 
-def _same(a: Column, b: Column) -> Column:
+def _same(a: Column, b: Column, collation: str | None = None) -> Column:
+    """NULL-safe equality; text compared under `collation` when one is given (binary otherwise)."""
+    if collation is not None:
+        a, b = F.collate(a, collation), F.collate(b, collation)
     return a.eqNullSafe(b)
 
 
+def _text(df: DataFrame, cols) -> set[str]:
+    from pyspark.sql.types import StringType
+
+    return {c for c in cols if isinstance(df.schema[c].dataType, StringType)}
+
+
 def _new_versions(
     rows: DataFrame, spec: DimensionSpec, start_after: int, opens: Column, open_end: dt.datetime
 ) -> DataFrame:
@@ -101,8 +110,13 @@ def scd2_current(
     spec: DimensionSpec,
     watermark: dt.date | str,
     open_end: dt.datetime = OPEN_END,
+    collation: str | None = None,
 ) -> Scd2Result:
-    """One run against the open versions. `snapshot` holds the natural key and the tracked attributes, unique by key."""
+    """One run against the open versions. `snapshot` holds the natural key and the tracked attributes, unique by key.
+
+    Tracked text is compared byte for byte unless a `collation` is given (e.g. ``UTF8_LCASE_RTRIM`` to ignore case
+    and trailing blanks).
+    """
     closes, opens = _bounds(watermark)
     nk, sk = spec.natural_key, spec.surrogate_key
     end = ntz(open_end)
@@ -113,8 +127,9 @@ def scd2_current(
     snap = snapshot.select(F.col(nk).alias("_sl_nk"), *[F.col(c).alias(f"_sl_{c}") for c in spec.tracked])
     joined = current.join(snap, current[nk] == snap["_sl_nk"], "full_outer")
     differs = ~F.lit(True)
+    text = _text(dim, spec.tracked)
     for c in spec.tracked:
-        differs = differs | ~_same(F.col(c), F.col(f"_sl_{c}"))
+        differs = differs | ~_same(F.col(c), F.col(f"_sl_{c}"), collation if c in text else None)
     change_class = (
         F.when(F.col(sk).isNull(), F.lit(NEW))
         .when(F.col("_sl_nk").isNull(), F.lit(DELETED))
@@ -146,6 +161,7 @@ def scd2_all_history(
     spec: DimensionSpec,
     watermark: dt.date | str,
     open_end: dt.datetime = OPEN_END,
+    collation: str | None = None,
 ) -> Scd2Result:
     """One run against every version, as the original scripts behave (see the module notes)."""
     closes, opens = _bounds(watermark)
@@ -158,8 +174,9 @@ def scd2_all_history(
     deleted = known.join(snap.select(nk), nk, "left_anti").withColumn("_sl_class", F.lit(DELETED))
     versions = dim.select(*[F.col(c).alias(f"_sl_{c}") for c in (nk, *spec.tracked)])
     match = _same(F.col(nk), F.col(f"_sl_{nk}"))
+    text = _text(dim, spec.tracked)
     for c in spec.tracked:
-        match = match & _same(F.col(c), F.col(f"_sl_{c}"))
+        match = match & _same(F.col(c), F.col(f"_sl_{c}"), collation if c in text else None)
     changed = (
         snap.join(known, nk, "left_semi").join(versions, match, "left_anti").withColumn("_sl_class", F.lit(CHANGED))
     )
@@ -190,12 +207,13 @@ def scd2(
     watermark: dt.date | str,
     history: str = "current",
     open_end: dt.datetime = OPEN_END,
+    collation: str | None = None,
 ) -> Scd2Result:
     """Run one type-2 update in the chosen history mode."""
     if history == "current":
-        return scd2_current(dim, snapshot, spec, watermark, open_end)
+        return scd2_current(dim, snapshot, spec, watermark, open_end, collation)
     if history == "all":
-        return scd2_all_history(dim, snapshot, spec, watermark, open_end)
+        return scd2_all_history(dim, snapshot, spec, watermark, open_end, collation)
     raise ValueError(f"history must be 'current' or 'all', not {history!r}")
 
 

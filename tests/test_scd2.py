@@ -142,3 +142,16 @@ def test_stepwise_equals_fused_on_extracts(spark, history):
     assert as_tuples(scd2(cdim, csnap, CUSTOMER_SPEC, W1, history).dimension) == as_tuples(
         scd2_stepwise(cdim, csnap, CUSTOMER_SPEC, W1, history)
     )
+
+
+@pytest.mark.parametrize("history", ["current", "all"])
+def test_collation_ignores_case_and_trailing_blanks(spark, history):
+    schema = "product_id bigint, name string, list_price decimal(19,4)"
+    first = product_dimension(spark.createDataFrame([(1, "Bolt", Decimal("1")), (2, "Nut", Decimal("2"))], schema))
+    after = product_snapshot_for_dimension(
+        spark.createDataFrame([(1, "bolt ", Decimal("1")), (2, "Nuts", Decimal("2"))], schema)
+    )
+    binary = scd2(first, after, PRODUCT_SPEC, W1, history)
+    assert {r.product_id for r in binary.classes.collect()} == {1, 2}
+    relaxed = scd2(first, after, PRODUCT_SPEC, W1, history, collation="UTF8_LCASE_RTRIM")
+    assert {r.product_id for r in relaxed.classes.collect()} == {2}
