@@ -64,6 +64,40 @@ def outside(c: Column | str, low, high) -> Column:
     return (c < F.lit(low)) | (c > F.lit(high))
 
 
+def overlapping_versions(
+    dim: DataFrame, nk: str, sk: str, valid_from: str = "valid_from", valid_to: str = "valid_to"
+) -> DataFrame:
+    """Natural keys with two versions whose closed validity intervals share an instant.
+
+    Sorted by (member, start), a version overlaps an earlier one exactly when it starts on or before the latest end
+    seen before it. That running maximum is computed without gathering a member in one task: the sort is range
+    partitioned (a member with a huge history spans several partitions) and checkpointed; each (partition, member)
+    piece gets its own running maximum, and the maxima of earlier partitions are carried over through a table with one
+    row per (partition, member). No pairs of versions are formed.
+    """
+    from pyspark.sql import Window
+
+    ordered = (
+        dim.select(nk, sk, valid_from, valid_to)
+        .orderBy(nk, valid_from, valid_to, sk)
+        .checkpoint(eager=True)
+        .withColumn("_sl_part", F.spark_partition_id())
+        .withColumn("_sl_pos", F.monotonically_increasing_id())
+    )
+    inside = Window.partitionBy("_sl_part", nk).orderBy("_sl_pos").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ordered.groupBy("_sl_part", nk).agg(F.max(valid_to).alias("_sl_piece_end"))
+    before = Window.partitionBy(nk).orderBy("_sl_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = pieces.withColumn("_sl_carry", F.max("_sl_piece_end").over(before)).select("_sl_part", nk, "_sl_carry")
+    prev_end = F.greatest(F.max(valid_to).over(inside), F.col("_sl_carry"))
+    return (
+        ordered.join(carried, ["_sl_part", nk], "left")
+        .withColumn("_sl_prev_end", prev_end)
+        .where(F.col(valid_from) <= F.col("_sl_prev_end"))
+        .select(nk)
+        .distinct()
+    )
+
+
 def versioned_integrity(
     dim: DataFrame,
     dimension: str,
@@ -73,23 +107,11 @@ def versioned_integrity(
     valid_to: str = "valid_to",
     open_end=OPEN_END,
 ) -> DataFrame:
-    """(dimension, natural_id, rule) for broken history: several open versions, overlap, reversal, reused key.
-
-    Overlap is found without pairing versions: sorted by start within a member, a version overlaps an earlier one
-    exactly when it starts on or before the latest end seen so far.
-    """
-    from pyspark.sql import Window
-
+    """(dimension, natural_id, rule) for broken history: several open versions, overlap, reversal, reused key."""
     end = ntz(open_end)
     per_member = dim.groupBy(nk).agg(F.sum((F.col(valid_to) == end).cast("int")).alias("_sl_open"))
     open_versions = per_member.where(F.col("_sl_open") > 1).select(F.col(nk), F.lit("open_versions").alias("rule"))
-
-    w = Window.partitionBy(nk).orderBy(valid_from, valid_to, sk).rowsBetween(Window.unboundedPreceding, -1)
-    overlap = (
-        dim.withColumn("_sl_prev_end", F.max(valid_to).over(w))
-        .where(F.col(valid_from) <= F.col("_sl_prev_end"))
-        .select(F.col(nk), F.lit("overlap").alias("rule"))
-    )
+    overlap = overlapping_versions(dim, nk, sk, valid_from, valid_to).select(F.col(nk), F.lit("overlap").alias("rule"))
     reversed_ = dim.where(F.col(valid_from) > F.col(valid_to)).select(F.col(nk), F.lit("reversed").alias("rule"))
     reused = dim.join(
         dim.groupBy(sk).count().where(F.col("count") > 1).select(sk), sk, "left_semi"

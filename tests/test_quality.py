@@ -93,3 +93,32 @@ def test_checks_on_loaded_star_are_clean(spark):
         assert r.staged_line_total == r.rejected_line_total + r.fact_line_total
     assert sorted(r.run for r in rec) == [0, 1, 2]
     assert audits.source_intake(spark, source_dir).where(F.col("rows_read") < F.col("distinct_rows")).count() == 0
+
+
+def test_overlap_found_when_one_member_spans_many_partitions(spark):
+    # one made-up member with many back-to-back versions, one planted overlap deep inside, spread over partitions
+    rows = []
+    start = dt.datetime(2000, 1, 1)
+    for i in range(400):
+        begin = start + dt.timedelta(days=2 * i)
+        rows.append((i + 1, 7, begin, begin + dt.timedelta(days=1)))
+    rows.append((1000, 7, dt.datetime(2000, 6, 1, 12), dt.datetime(2000, 6, 1, 13)))  # inside another version
+    rows += [(2000 + i, 8 + i, start, start) for i in range(50)]
+    dim = spark.createDataFrame(
+        rows, "product_key bigint, product_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    ).repartition(13)
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = {r.product_id for r in q.overlapping_versions(dim, "product_id", "product_key").collect()}
+        clean = dim.where("product_key <> 1000")
+        assert q.overlapping_versions(clean, "product_id", "product_key").count() == 0
+        # the planted version sits in the middle of the member's history, far from its first partition
+        late = dim.where("product_key = 1000 or product_key > 300")
+        assert {r.product_id for r in q.overlapping_versions(late, "product_id", "product_key").collect()} == set()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert got == {7}
