@@ -12,6 +12,10 @@ folder named by its batch id, replaced whole if the batch is replayed after a fa
 loses nor counts a line twice.
 
 Lineless orders contribute nothing here (an inner join), unlike the batch loads, which stage them as rejects.
+
+By default the join keeps every unmatched row, since nothing bounds how far apart an order and its lines arrive.
+When the feeds can promise such a bound, `arrival_bound` (e.g. ``"30 days"``) puts event-time watermarks on the
+rows' `modified_date` and a matching time condition on the join, so Spark drops state that can no longer match.
 """
 
 from __future__ import annotations
@@ -37,12 +41,14 @@ class StreamingSalesFact:
         lookups: Lookups,
         first_day: dt.date,
         last_day: dt.date,
+        arrival_bound: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookups = lookups
         self.first_day = first_day
         self.last_day = last_day
+        self.arrival_bound = arrival_bound
 
     @property
     def checkpoint(self) -> str:
@@ -52,16 +58,35 @@ class StreamingSalesFact:
         """Streaming plan: online headers in the day range joined with distinct lines (both streams)."""
         heads = day_window(
             filter_online(headers), "order_date", self.first_day - dt.timedelta(days=1), self.last_day
-        ).select("sales_order_id", "customer_id", "order_date")
-        heads = heads.dropDuplicates(["sales_order_id"])
+        ).select(
+            "sales_order_id",
+            "customer_id",
+            "order_date",
+            # event time must be a zoned timestamp; both feeds convert alike, so only their distance matters
+            F.col("modified_date").cast("timestamp").alias("head_arrival"),
+        )
         items = lines.select(
             "sales_order_detail_id",
             F.col("sales_order_id").alias("line_order_id"),
             F.col("product_id").alias("line_product_id"),
             "order_qty",
             "line_total",
-        ).dropDuplicates(["sales_order_detail_id"])
-        return heads.join(items, heads["sales_order_id"] == items["line_order_id"], "inner").drop("line_order_id")
+            F.col("modified_date").cast("timestamp").alias("line_arrival"),
+        )
+        on = heads["sales_order_id"] == items["line_order_id"]
+        if self.arrival_bound is None:
+            heads = heads.dropDuplicates(["sales_order_id"])
+            items = items.dropDuplicates(["sales_order_detail_id"])
+        else:
+            bound = F.expr(f"INTERVAL {self.arrival_bound}")
+            heads = heads.withWatermark("head_arrival", self.arrival_bound).dropDuplicatesWithinWatermark(
+                ["sales_order_id"]
+            )
+            items = items.withWatermark("line_arrival", self.arrival_bound).dropDuplicatesWithinWatermark(
+                ["sales_order_detail_id"]
+            )
+            on = on & items["line_arrival"].between(heads["head_arrival"] - bound, heads["head_arrival"] + bound)
+        return heads.join(items, on, "inner").drop("line_order_id", "head_arrival", "line_arrival")
 
     def stage(self, matched: DataFrame) -> DataFrame:
         """Key lookups on one micro-batch of matched rows, as in the batch loads."""
