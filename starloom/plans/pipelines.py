@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.dates import OPEN_END_2099, as_date
-from starloom.operators.scd2 import CUSTOMER_SPEC, PRODUCT_SPEC, scd2
+from starloom.operators.scd2 import CUSTOMER_SPEC, PRODUCT_SPEC, DimensionSpec, Scd2Result, scd2
 from starloom.operators.transforms import current_rows
 from starloom.plans import dimensions as dims
 from starloom.plans.sales import (
@@ -247,9 +247,9 @@ def incremental_load(
     # Each snapshot feeds the classification, the new versions and the change classes: built once per run.
     products_now = dims.product_snapshot_for_dimension(sources.products).persist(StorageLevel.MEMORY_AND_DISK)
     buyers_now = dims.customer_snapshot_for_dimension(sources.individuals).persist(StorageLevel.MEMORY_AND_DISK)
-    results: dict[str, object] = {}
+    results: dict[str, Scd2Result] = {}
 
-    def version(table: str, classes_table: str, dim_now: DataFrame, spec, sort_key: str) -> DataFrame:
+    def version(table: str, classes_table: str, dim_now: DataFrame, spec: DimensionSpec, sort_key: str) -> DataFrame:
         result = scd2(run.table(table), dim_now, spec, watermark, history)
         results[table] = result
         written = run.replace(table, result.dimension, sort_by=(sort_key,))
