@@ -72,12 +72,12 @@ def _lookups(codes: DataFrame, max_bits: int, segments: int) -> DataFrame:
             flips |= {f | 1 << i for f in flips for i in range(bits)}
         places += [(s, shift, (1 << bits) - 1, flip) for flip in sorted(flips)]
         shift += bits
-    spark = codes.sparkSession
-    grid = spark.createDataFrame(places, "segment long, shift int, mask long, flip long")  # a few dozen rows
-    return codes.join(F.broadcast(grid)).select(
-        F.expr("struct(segment, (shiftrightunsigned(code, shift) & mask) ^ flip AS value)").alias("key"),
-        "code", "doc_id", (F.col("flip") == 0).alias("own"),
-    )
+    names = ("segment", "shift", "mask", "flip")
+    places = F.array(*[F.struct(*[F.lit(v).cast("long").alias(n) for n, v in zip(names, p)]) for p in places])
+    return codes.withColumn("at", F.explode(places)).select(
+        F.expr("struct(at.segment, (shiftrightunsigned(code, int(at.shift)) & at.mask) ^ at.flip AS value)").alias("key"),
+        "code", "doc_id", (F.col("at.flip") == 0).alias("own"),
+    )
 
 
 def _spanning_links(codes: np.ndarray, max_bits: int) -> tuple[list, list]:
