@@ -133,17 +133,30 @@ def _windows(texts: list[np.ndarray], vocabulary: Vocabulary) -> tuple[np.ndarra
 def id_scores(w: Weights, vocabulary: Vocabulary, texts: list[np.ndarray]) -> np.ndarray:
     """The log probability of every id of the texts, one text after the other, each id given those before it."""
     inputs, kinds, scored, at = _windows(texts, vocabulary)
-    out = vocabulary.inner[np.concatenate(texts)]
+    result = vocabulary.inner[np.concatenate(texts)]
+    mixing = np.concatenate([w["query"] / np.float32(math.sqrt(WIDTH)), w["key"], w["value"]], axis=1)
+    out, seen = np.vstack([w["out"], w["bias"]]), np.tri(WINDOW, dtype=np.float32)
     for lo in range(0, len(inputs), 64):
         part = slice(lo, lo + 64)
         mask = scored[part]
-        z = _attend(w, inputs[part])[0][mask] @ w["out"]
-        z += w["bias"]
-        z -= z.max(axis=1, keepdims=True)
-        right = z[np.arange(len(z)), kinds[part][mask]]
-        np.exp(z, out=z)
-        out[at[part][mask]] += right - np.log(z.sum(axis=1))
-    return out
+        # As `_attend`, in fewer passes: sums are divided last, and no maximum is taken off before exp().
+        x = w["ids"][inputs[part]] + w["places"]
+        q, k, v = np.split((x.reshape(-1, WIDTH) @ mixing).reshape(len(x), WINDOW, 3 * WIDTH), 3, axis=2)
+        with np.errstate(over="ignore", invalid="ignore"):
+            a = q @ k.transpose(0, 2, 1)
+            np.exp(a, out=a)
+            a *= seen
+            h = x + a @ v / a.sum(axis=2, keepdims=True)
+            if not np.isfinite(h).all():
+                h = _attend(w, inputs[part])[0]
+            z = np.column_stack([h[mask], np.ones(np.count_nonzero(mask), np.float32)]) @ out
+            right = z[np.arange(len(z)), kinds[part][mask]]
+            total = np.exp(z).sum(axis=1)
+        if not (np.isfinite(total).all() and total.all()):
+            most = z.max(axis=1)
+            right, total = right - most, np.exp(z - most[:, None]).sum(axis=1)
+        result[at[part][mask]] += right - np.log(total)
+    return result
 
 
 def _encoded(encoder: TextEncoder, texts: pa.Array, end: int) -> Iterator[np.ndarray]:
@@ -165,7 +178,7 @@ class AttentionModel:
     end: int
 
 
-def learn_model(docs: DataFrame, tokenizer: str, sample: int = 1500, share: int = 16, steps: int = 400) -> AttentionModel:
+def learn_model(docs: DataFrame, tokenizer: str, sample: int = 1500, share: int = 64, steps: int = 400) -> AttentionModel:
     """Train on the texts of `docs`.
 
     sample: texts, chosen by a hash of doc_id, that the first weights and the ids' frequencies come from. share: one
@@ -206,7 +219,7 @@ def learn_model(docs: DataFrame, tokenizer: str, sample: int = 1500, share: int
 
     rest = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(share)) == 0).select("text")
     total, sums = 0, {k: np.zeros(v.shape) for k, v in weights.items()}
-    for row in rest.mapInArrow(local, "weights binary, seen long").toLocalIterator():
+    for row in rest.mapInArrow(local, "weights binary, seen long").collect():  # one row per task
         total += row.seen
         for k, v in np.load(io.BytesIO(row.weights)).items():
             sums[k] += row.seen * v

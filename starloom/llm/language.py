@@ -127,7 +127,7 @@ def learn_languages(docs: DataFrame, among: Column | None = None, per_language:
 
     sample = known.select("doc_id", "text").join(chosen, "doc_id").select(F.col("lang").cast("string"), F.col("text").cast("string"))
     totals: dict[str, np.ndarray] = {}
-    for row in sample.mapInArrow(each, "lang string, vector binary").toLocalIterator():  # a vector per task and language
+    for row in sample.mapInArrow(each, "lang string, vector binary").collect():  # a vector per task and language
         totals[row.lang] = totals.get(row.lang, 0) + np.frombuffer(row.vector)
     names = sorted(totals)
     vectors = np.array([totals[n] for n in names]).reshape(len(names), DIMENSIONS)
