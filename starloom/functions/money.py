@@ -12,12 +12,12 @@ AMOUNT_TYPE = "decimal(38,6)"
 def actual_unit_price(price: Column | str, rate: Column | str) -> Column:
     """`price * (1 - rate)` as four-decimal money, rounded half up.
 
-    The discount column holds a rate, not an amount. Decimal multiplication widens the scale; the final cast rounds
-    half up back to four decimals.
+    The discount column holds a rate of four decimals, not an amount. With as narrow a factor the product keeps all its
+    eight decimals, so that it is rounded only once.
     """
     price = F.col(price) if isinstance(price, str) else price
     rate = F.col(rate) if isinstance(rate, str) else rate
-    return F.round(price * (F.lit(1).cast("decimal(1,0)") - rate), 4).cast(MONEY_TYPE)
+    return F.round(price * (F.lit(1).cast("decimal(1,0)") - rate).cast("decimal(10,4)"), 4).cast(MONEY_TYPE)
 
 
 def exact_sum(c: Column | str) -> Column:

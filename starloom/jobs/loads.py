@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import OPEN_END, OPEN_END_2099
 from starloom.jobs.shared import BATCH_WATERMARKS, RUNS, replayed_warehouse, run_seq, sources_for_batch, src
 from starloom.operators.changes import customer_snapshot, product_snapshot
 from starloom.operators.scd2 import CUSTOMER_SPEC, PRODUCT_SPEC, scd2
@@ -17,7 +18,7 @@ from starloom.plans import dimensions as dims
 from starloom.plans import pipelines as pl
 from starloom.plans.sales import FACT_KEYS, REJECT_COLUMNS, rejected_condition, stage_sales
 from starloom.plans.warehouse import Warehouse
-from starloom.runtime import new_work_dir
+from starloom.runtime import checkpointed, concurrently, new_work_dir
 
 
 class StopRun(RuntimeError):
@@ -118,10 +119,11 @@ def full_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def history_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Empty the warehouse and reload to 2013-12-31 with validity on products only; the daily fact."""
-    root = new_work_dir(spark, "history-reload")
-    pl.history_reload(spark, root, sources_for_batch(spark, source_dir, 0))
-    return Warehouse(spark, root).table(pl.FACT)
+    """Empty a loaded warehouse and reload it to 2013-12-31 with validity on products only; the daily fact."""
+    base = replayed_warehouse(spark, source_dir, through_run=0)
+    wh = base.clone_into(new_work_dir(spark, "history-reload"), at=run_seq(base, "initial"))
+    pl.history_reload(spark, wh.root, sources_for_batch(spark, source_dir, 0))
+    return wh.refresh().table(pl.FACT)
 
 
 def line_level_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,67 +141,117 @@ def line_level_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, root).table("f_internet_sales_lines")
 
 
+def full_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows that the unversioned full load set aside for a failed lookup or a missing measure."""
+    root = new_work_dir(spark, "full-load")
+    pl.full_load(spark, root, sources_for_batch(spark, source_dir, 0))
+    return Warehouse(spark, root).table(pl.QUARANTINE).select(*REJECT_COLUMNS)
+
+
+def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole fact after one incremental run from the first watermark to the current date."""
+    base = replayed_warehouse(spark, source_dir, through_run=0)
+    wh = base.clone_into(new_work_dir(spark, "catch-up"), at=run_seq(base, "initial"))
+    pl.incremental_load(spark, wh.root, sources_for_batch(spark, source_dir, len(RUNS)))
+    return wh.refresh().table(pl.FACT)
+
+
+def history_reload_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension after a history reload replaced an earlier one: keys from 1, open until 2099-12-31."""
+    products = src(spark, source_dir, "src_product")
+    wh = Warehouse(spark, new_work_dir(spark, "reload-products"))
+    for kind, open_end in (("initial", OPEN_END), ("reload", OPEN_END_2099)):
+        run = wh.begin(kind)
+        run.replace(pl.D_PRODUCT, dims.product_dimension(products, open_end=open_end))
+        run.commit(None)
+    return wh.table(pl.D_PRODUCT)
+
+
+def line_level_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person, product and order-date dimensions of the first-draft load, one below the other."""
+    products = src(spark, source_dir, "src_product").select("product_id", "name", "list_price")
+    wh = Warehouse(spark, new_work_dir(spark, "line-level-dimensions"))
+    run = wh.begin("dimensions")
+    person, product, order_date = concurrently(
+        lambda: run.replace("d_person", dims.person_dimension(src(spark, source_dir, "src_customer"), src(spark, source_dir, "src_person"))),
+        lambda: run.replace(pl.D_PRODUCT, dims.product_dimension(products, valid_from=None)),
+        lambda: run.replace("d_order_date", dims.order_date_dimension(src(spark, source_dir, "src_order_header"))),
+    )
+    run.commit(None)
+    parts = (
+        ("person", person, "individual_customer_key", "individual_customer_id", {"first_name": "first_name", "last_name": "last_name"}),
+        ("product", product, "product_key", "product_id", {"product_name": "product_name"}),
+        ("order_date", order_date, "date_key", "date_id", {c: c for c in ("order_date_sql", "order_month_number", "order_month_name")}),
+    )
+    columns = {"first_name": "string", "last_name": "string", "product_name": "string", "order_date_sql": "timestamp_ntz", "order_month_number": "int", "order_month_name": "string"}
+    rows = [
+        dim.select(
+            F.lit(name).alias("dimension"), F.col(key).cast("bigint").alias("dimension_key"), F.col(natural).cast("bigint").alias("natural_id"),
+            *[(F.col(own[c]) if c in own else F.lit(None)).cast(t).alias(c) for c, t in columns.items()],
+        )
+        for name, dim, key, natural, own in parts
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def versioned_dimension(
+    spark: SparkSession, source_dir: str, dimension: str, runs: int = len(RUNS), history: str = "current"
+) -> tuple[DataFrame, DataFrame]:
+    """A dimension after its first `runs` change batches, and what each run found new, deleted or changed.
+
+    dimension: `product` or `customer`. Reads the dimension's own extracts only.
+    """
+    if dimension == "product":
+        spec, products, feed = PRODUCT_SPEC, src(spark, source_dir, "src_product"), src(spark, source_dir, "product_changes")
+        dim = dims.product_dimension(products)
+        snapshots = [dims.product_snapshot_for_dimension(product_snapshot(products, feed, b)) for b, _ in RUNS[:runs]]
+    else:
+        spec, feed = CUSTOMER_SPEC, src(spark, source_dir, "customer_changes")
+        customers, persons = src(spark, source_dir, "src_customer"), src(spark, source_dir, "src_person")
+        dim = dims.customer_dimension(dims.extract_individuals(customers, persons))
+        snapshots = [dims.customer_snapshot_for_dimension(customer_snapshot(customers, persons, feed, b)) for b, _ in RUNS[:runs]]
+    dim, classes = checkpointed(dim), None
+    for run, ((batch, _), snapshot) in enumerate(zip(RUNS, snapshots), start=1):
+        result = scd2(dim, snapshot, spec, BATCH_WATERMARKS[batch], history)
+        dim = checkpointed(result.dimension)
+        found = checkpointed(result.classes.withColumn("run", F.lit(run)))
+        classes = found if classes is None else classes.unionByName(found)
+        result.release()
+    return dim, classes
+
+
 def product_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after one current-mode history run on change batch 1."""
-    wh = replayed_warehouse(spark, source_dir, through_run=1)
-    return wh.table(pl.D_PRODUCT, at=run_seq(wh, "incremental", 1))
+    return versioned_dimension(spark, source_dir, "product", runs=1)[0]
 
 
 def customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The individual-customer dimension after one current-mode history run on change batch 1."""
-    wh = replayed_warehouse(spark, source_dir, through_run=1)
-    return wh.table(pl.D_CUSTOMER, at=run_seq(wh, "incremental", 1))
+    return versioned_dimension(spark, source_dir, "customer", runs=1)[0]
 
 
 def current_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The open version of every product after both incremental runs."""
-    dim = replayed_warehouse(spark, source_dir).table(pl.D_PRODUCT)
+    dim, _ = versioned_dimension(spark, source_dir, "product")
     return current_rows(dim).select("product_key", "product_id", "product_name", "current_price", "valid_from")
 
 
-def _dimension_history(first: DataFrame, snapshots: list[DataFrame], spec, history: str) -> DataFrame:
-    dim = first.checkpoint(eager=True)
-    for batch, snapshot in zip((1, 2), snapshots):
-        result = scd2(dim, snapshot, spec, BATCH_WATERMARKS[batch], history)
-        dim = result.dimension.checkpoint(eager=True)
-        result.release()
-    return dim
-
-
 def product_scd2_all_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after both change batches, each diffed against every version."""
-    products = src(spark, source_dir, "src_product")
-    feed = src(spark, source_dir, "product_changes")
-    snapshots = [dims.product_snapshot_for_dimension(product_snapshot(products, feed, b)) for b in (1, 2)]
-    return _dimension_history(dims.product_dimension(products), snapshots, PRODUCT_SPEC, "all")
+    return versioned_dimension(spark, source_dir, "product", history="all")[0]
 
 
 def customer_scd2_all_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension after both change batches, each diffed against every version."""
-    customers = src(spark, source_dir, "src_customer")
-    persons = src(spark, source_dir, "src_person")
-    feed = src(spark, source_dir, "customer_changes")
-    snapshots = [
-        dims.customer_snapshot_for_dimension(customer_snapshot(customers, persons, feed, b)) for b in (1, 2)
-    ]
-    first = dims.customer_dimension(dims.extract_individuals(customers, persons))
-    return _dimension_history(first, snapshots, CUSTOMER_SPEC, "all")
-
-
-def _change_classes(spark: SparkSession, source_dir: str, table: str, nk: str, out: str) -> DataFrame:
-    wh = replayed_warehouse(spark, source_dir)
-    first = run_seq(wh, "initial")
-    return wh.table(table).select(
-        (F.col("run") - F.lit(first)).cast("int").alias("run"), F.col(nk).alias(out), "change_class"
-    )
+    return versioned_dimension(spark, source_dir, "customer", history="all")[0]
 
 
 def product_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per incremental run, the products it found new, deleted or changed."""
-    return _change_classes(spark, source_dir, pl.PRODUCT_CHANGES, "product_id", "product_id")
+    return versioned_dimension(spark, source_dir, "product")[1].select("run", "product_id", "change_class")
 
 
 def customer_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per incremental run, the private buyers it found new, deleted or changed."""
-    return _change_classes(spark, source_dir, pl.CUSTOMER_CHANGES, "individual_customer_id", "customer_id")
-
+    classes = versioned_dimension(spark, source_dir, "customer")[1]
+    return classes.select("run", F.col("individual_customer_id").alias("customer_id"), "change_class")

@@ -1,8 +1,8 @@
 """Reports over the loaded star (after the initial load and both incremental runs) and over online orders.
 
 Facts are aggregated to the report grain before they meet a dimension wherever the grain allows, so joins see one
-row per key rather than one per fact row. The calendar is broadcast (its size is fixed by its date range); the
-product dimension is broadcast only after its size is checked; the customer dimension is joined by shuffle.
+row per key rather than one per fact row. The calendar is broadcast (its size is fixed by its date range); Spark
+broadcasts other dimensions where it has measured that they are small.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.audits import EXACT_BELOW, approx_distinct
 from starloom.jobs.shared import replayed_warehouse, src
-from starloom.operators.keys import broadcast_if_small
 from starloom.operators.transforms import day_window, filter_online
 from starloom.plans import pipelines as pl
 
@@ -31,7 +30,7 @@ def monthly_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = replayed_warehouse(spark, source_dir)
     calendar = F.broadcast(wh.table(pl.D_DATE).select("date_key", "year", "month_number"))
-    products = broadcast_if_small(wh.table(pl.D_PRODUCT).select("product_key", "product_id"))
+    products = wh.table(pl.D_PRODUCT).select("product_key", "product_id")
     customers = wh.table(pl.D_CUSTOMER).select("individual_customer_key", "individual_customer_id")
     monthly = (
         wh.table(pl.FACT)
@@ -148,3 +147,18 @@ def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.join(exact, "month", "left").select(
         "month", "orders", F.coalesce("_sl_exact", "_sl_approx").cast("bigint").alias("buyers_approx")
     )
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """For each product, the `k` others that share most online orders with it; ties by smaller product id."""
+    orders = filter_online(src(spark, source_dir, "src_order_header")).select("sales_order_id")
+    catalogue = src(spark, source_dir, "src_product").select("product_id")
+    lines = src(spark, source_dir, "src_order_detail").select("sales_order_id", "product_id")
+    basket = lines.join(orders, "sales_order_id", "left_semi").join(catalogue, "product_id", "left_semi").distinct()
+    other = basket.withColumnRenamed("product_id", "other_product_id")
+    # Each pair is counted once and then read from both sides; the counts grow with the catalogue, not the orders.
+    pairs = basket.join(other, "sales_order_id").where("product_id < other_product_id")
+    counts = pairs.groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders"))
+    both = counts.unionByName(counts.select(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id"), "orders"))
+    ranked = Window.partitionBy("product_id").orderBy(F.desc("orders"), "other_product_id")
+    return both.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("product_id", "rank", "other_product_id", "orders")

@@ -12,6 +12,7 @@ import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.changes import customer_snapshot, product_snapshot
 from starloom.plans.dimensions import extract_individuals
@@ -49,15 +50,22 @@ def sources_for_batch(spark: SparkSession, source_dir: str, batch: int) -> Sales
     )
 
 
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever a file of the extracts is added, removed, resized or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{source_dir.rstrip('/')}/{{src_*,*_changes}}.parquet")
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{source_dir.rstrip('/')}:{state[0]}:{state[1]}"
+
+
 def replayed_warehouse(
     spark: SparkSession, source_dir: str, through_run: int = len(RUNS), history: str = "current"
 ) -> Warehouse:
     """The shared warehouse after the initial load and the first `through_run` incremental runs (all by default).
 
-    Built once per application and source folder, and only as far as asked: a later call that needs more runs adds
-    them to the same warehouse, so every earlier state stays readable at its own run.
+    Built once per application and state of the source files, and only as far as asked: a later call that needs more
+    runs adds them to the same warehouse, so every earlier state stays readable at its own run.
     """
-    key = (application_id(spark), source_dir.rstrip("/"), history)
+    key = (application_id(spark), source_state(spark, source_dir), history)
     with _lock:
         root = _warehouses.get(key)
         if root is None:

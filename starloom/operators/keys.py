@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a lookup side that may be broadcast; above this the join is left to a shuffle (and to AQE at run time).
-BROADCAST_ROW_LIMIT = 2_000_000
+from starloom.runtime import checkpointed
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above the low 33 bits
 
@@ -32,7 +31,7 @@ def assign_surrogate_keys(
 
     `order_by` must be a total order of the rows for the numbering to be repeatable.
     """
-    ordered = rows.orderBy(*order_by).checkpoint(eager=True)
+    ordered = checkpointed(rows.orderBy(*order_by))
     tagged = ordered.withColumn("_sl_part", F.spark_partition_id()).withColumn(
         "_sl_pos", F.monotonically_increasing_id()
     )
@@ -49,30 +48,6 @@ def assign_surrogate_keys(
     return tagged.select((offset + position + 1).cast("bigint").alias(sk), *rows.columns)
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast only after checking that it holds at most `row_limit` rows.
-
-    The check reads at most `row_limit + 1` rows. A larger side is returned unmarked, so the join shuffles (and AQE
-    may still switch to a broadcast once it has measured the real size).
-    """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
-def _lookup_side(dim: DataFrame, nk: str, sk: str, strict: bool, unique: bool = False) -> DataFrame:
-    if unique:
-        return dim.where(F.col(nk).isNotNull()).select(F.col(nk).alias("_sl_nk"), F.col(sk).cast("bigint").alias(sk))
-    agg = dim.where(F.col(nk).isNotNull()).groupBy(nk).agg(F.min(sk).alias(sk), F.count(F.lit(1)).alias("_sl_n"))
-    if strict:
-        value = F.when(
-            F.col("_sl_n") > 1,
-            F.raise_error(F.concat(F.lit(f"natural key {nk} = "), F.col(nk).cast("string"), F.lit(" matches several rows"))),
-        ).otherwise(F.col(sk))
-        return agg.select(F.col(nk).alias("_sl_nk"), value.cast("bigint").alias(sk))
-    return agg.select(F.col(nk).alias("_sl_nk"), F.col(sk).cast("bigint").alias(sk))
-
-
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,
@@ -80,25 +55,28 @@ def lookup_key(
     sk: str,
     df_key: str | None = None,
     strict: bool = True,
-    broadcast_limit: int | None = None,
     broadcast: bool = False,
     unique: bool = False,
 ) -> DataFrame:
     """Add `sk` to every row of `df` by matching `df[df_key]` with `dim[nk]`.
 
     A row without a match gets NULL and no row is ever repeated: the dimension side is first reduced to one row per
-    natural key. With `strict`, a natural key that matches several dimension rows is an error (for a key that a row
-    of `df` probes); without it, the lowest surrogate key is taken. With `broadcast_limit`, the reduced side is
-    broadcast when it is proven to hold at most that many rows; `broadcast` is for a side whose size is bounded by
-    construction. `unique` skips the reduction for a dimension unique on `nk` by construction (a generated calendar).
+    natural key. With `strict`, a row of `df` whose natural key matches several dimension rows is an error; without
+    it, the lowest surrogate key is taken. `broadcast` is for a side whose size is bounded by construction; the others
+    are left to Spark, which broadcasts them once it has measured that they are small. `unique` skips the reduction
+    for a dimension unique on `nk` by construction (a generated calendar).
     """
-    side = _lookup_side(dim, nk, sk, strict, unique)
-    if broadcast:
-        side = F.broadcast(side)
-    elif broadcast_limit is not None:
-        side = broadcast_if_small(side, broadcast_limit)
+    side = dim.where(F.col(nk).isNotNull())
+    if unique:
+        side = side.select(F.col(nk).alias("_sl_nk"), F.col(sk).cast("bigint").alias(sk), F.lit(1).alias("_sl_n"))
+    else:
+        side = side.groupBy(F.col(nk).alias("_sl_nk")).agg(F.min(sk).cast("bigint").alias(sk), F.count(F.lit(1)).alias("_sl_n"))
     key = df_key or nk
-    return df.join(side, df[key] == side["_sl_nk"], "left").drop("_sl_nk")
+    found = df.join(F.broadcast(side) if broadcast else side, df[key] == side["_sl_nk"], "left")
+    if strict and not unique:
+        several = F.concat(F.lit(f"natural key {nk} = "), F.col("_sl_nk").cast("string"), F.lit(" matches several rows"))
+        found = found.withColumn(sk, F.when(F.col("_sl_n") > 1, F.raise_error(several)).otherwise(F.col(sk)))
+    return found.drop("_sl_nk", "_sl_n")
 
 
 def lookup_key_first(df: DataFrame, dim: DataFrame, nk: str, sk: str, df_key: str | None = None, **kw) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime import checkpointed
 from starloom.functions.dates import OPEN_END, ntz
 
 
@@ -73,14 +74,13 @@ def overlapping_versions(
     seen before it. That running maximum is computed without gathering a member in one task: the sort is range
     partitioned (a member with a huge history spans several partitions) and checkpointed; each (partition, member)
     piece gets its own running maximum, and the maxima of earlier partitions are carried over through a table with one
-    row per (partition, member). No pairs of versions are formed.
+    row per (partition, member). No pairs of versions are formed. A reversed version covers no instant and is left out.
     """
     from pyspark.sql import Window
 
+    lasting = dim.where(F.col(valid_from) <= F.col(valid_to)).select(nk, sk, valid_from, valid_to)
     ordered = (
-        dim.select(nk, sk, valid_from, valid_to)
-        .orderBy(nk, valid_from, valid_to, sk)
-        .checkpoint(eager=True)
+        checkpointed(lasting.orderBy(nk, valid_from, valid_to, sk))
         .withColumn("_sl_part", F.spark_partition_id())
         .withColumn("_sl_pos", F.monotonically_increasing_id())
     )

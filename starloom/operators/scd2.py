@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime import checkpointed
 from starloom.functions.dates import OPEN_END, as_date, at_midnight, ntz
 from starloom.operators.keys import assign_surrogate_keys, max_key
 
@@ -302,8 +303,8 @@ def scd2_stepwise(
     open_end: dt.datetime = OPEN_END,
 ) -> DataFrame:
     """New, then deleted, then changed, each step reading what the previous one produced."""
-    step1 = scd2_insert_new(dim, snapshot, spec, watermark, history, open_end).checkpoint()
-    step2 = scd2_expire_deleted(step1, snapshot, spec, watermark, history, open_end).checkpoint()
+    step1 = checkpointed(scd2_insert_new(dim, snapshot, spec, watermark, history, open_end))
+    step2 = checkpointed(scd2_expire_deleted(step1, snapshot, spec, watermark, history, open_end))
     changed = scd2_detect_changed(step2, snapshot, spec, history, open_end)
     return scd2_version_changed(step2, changed, spec, watermark, history, open_end)
 

@@ -51,7 +51,9 @@ def extend_calendar(spark: SparkSession, calendar: DataFrame, through: dt.date |
     row = calendar.agg(F.max("date_sql").alias("last"), F.max("date_key").alias("key")).first()
     last, key = row["last"], row["key"]
     through = as_date(through)
-    if last is None or last >= through:
+    if last is None:
+        raise ValueError("the calendar is empty; load it before extending it")
+    if last >= through:
         return None
     return calendar_dimension(spark, last + dt.timedelta(days=1), through, first_key=int(key) + 1)
 

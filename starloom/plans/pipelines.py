@@ -224,7 +224,7 @@ def incremental_load(
     spark: SparkSession,
     root: str,
     sources: SalesSources,
-    as_of: dt.date | str,
+    as_of: dt.date | str | None = None,
     history: str = "current",
     on_violation: str = "quarantine",
     progress: Progress | None = None,
@@ -232,9 +232,10 @@ def incremental_load(
     """Version both dimensions from the snapshots, append the fact delta for days in (W, as_of], advance W.
 
     W is the stored watermark; the load fails when there is none and does nothing when `as_of` is not after it.
+    Without `as_of` the load goes to the current date, read once when it starts.
     Delta rows take the open versions of the updated dimensions; earlier fact rows are never rewritten.
     """
-    as_of = as_date(as_of)
+    as_of = as_date(as_of if as_of is not None else spark.sql("SELECT current_date()").first()[0])
     wh = Warehouse(spark, root)
     latest = wh.latest()
     if latest is None or latest.watermark is None:
@@ -310,16 +311,18 @@ def full_load(
 
 
 def reset_tables(wh: Warehouse, names: list[str], progress: Progress | None = None) -> None:
-    """Empty the named tables, in the order given, each in its own commit; keys restart with the next load."""
+    """Empty the named tables in one commit without a watermark; keys restart with the next load."""
+    run = wh.begin("reset")
+    run.on_write = progress
+    _empty(run, names)
+    run.commit(None)
+
+
+def _empty(run: Run, names: list[str]) -> None:
     for name in names:
-        latest = wh.latest()
-        if latest is None or name not in latest.tables:
-            continue
-        run = wh.begin("reset")
-        run.on_write = progress
-        schema = T.StructType.fromJson(latest.tables[name]["schema"])
-        run.empty(name, schema)
-        run.commit(latest.watermark)
+        if name in run.tables:
+            run.empty(name, T.StructType.fromJson(run.tables[name]["schema"]))
+    run.stats.clear()  # totals of runs whose rows are gone
 
 
 def history_reload(
@@ -331,19 +334,20 @@ def history_reload(
     open_end: dt.datetime = OPEN_END_2099,
     progress: Progress | None = None,
 ) -> LoadResult:
-    """Empty the warehouse (fact first), then reload to the cutoff with keys from 1 and validity on products only."""
+    """Empty the warehouse (fact first) and reload to the cutoff with keys from 1 and validity on products only.
+
+    Both happen in one run: until it commits, readers and a rerun after a crash see the old star whole.
+    """
     cutoff = as_date(cutoff)
     wh = Warehouse(spark, root)
-    reset_tables(wh, [FACT, QUARANTINE, D_CUSTOMER, D_PRODUCT, D_DATE], progress)
     run = wh.begin("reload")
     run.on_write = progress
+    _empty(run, [FACT, QUARANTINE, D_CUSTOMER, D_PRODUCT, D_DATE, PRODUCT_CHANGES, CUSTOMER_CHANGES])
     calendar, customers, products = concurrently(
         lambda: run.replace(D_DATE, dims.calendar_dimension(spark, dims.LONG_CALENDAR_START, dims.LONG_CALENDAR_END)),
         lambda: run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from=None)),
         lambda: run.replace(D_PRODUCT, dims.product_dimension(sources.products, valid_from, open_end)),
     )
-    run.tables.pop(FACT, None)
-    run.tables.pop(QUARANTINE, None)
     staged = stage_sales(
         sources.orders, sources.lines, key_lookups(calendar, customers, products, strict=False), through=cutoff
     )

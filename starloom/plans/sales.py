@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import actual_unit_price
-from starloom.operators.keys import BROADCAST_ROW_LIMIT, lookup_key
+from starloom.operators.keys import lookup_key
 from starloom.operators.transforms import computed_columns, day_window, filter_online, merge_to_grain
 
 FACT_KEYS = ("date_key", "individual_customer_key", "product_key")
@@ -47,24 +47,28 @@ SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 
 def distinct_lines(lines: DataFrame, cols: Sequence[str] = LINE_COLUMNS) -> DataFrame:
-    """Order lines with identical repeated deliveries counted once.
+    """Order lines with identical repeated deliveries counted once."""
+    return lines.select(*cols).dropDuplicates()
+
 
-    Copies are identical, so deduplicating on the columns the loads use is exact. The deduplication hashes whole rows
-    (never one hot key) and drops copies map-side before its shuffle.
+def order_lines(heads: DataFrame, lines: DataFrame, cols: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """Each header with each of its lines, identical repeated deliveries of a line counted once.
+
+    Copies are dropped after the join, so that only lines of the orders at hand are compared; headers are unique, so
+    no two different lines become equal. The comparison hashes whole rows, never one hot key.
     """
-    return lines.select(*cols).dropDuplicates()
+    return heads.join(lines.select(*cols), "sales_order_id", "inner").dropDuplicates()
 
 
 def pair_with_lines(heads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each header with each of its lines, and one row with NULL line columns for a header without lines.
+    """`order_lines`, and one row with NULL line columns for a header without lines.
 
-    The same rows as `heads LEFT JOIN lines`, built as an inner join (splittable on both sides under skew) plus the
-    headers whose order id is absent from the lines (an anti join against the lines' distinct order ids).
+    The same rows as a left join from the headers, built as an inner join (splittable on both sides under skew) plus
+    the headers whose order id is absent from the lines (an anti join against the lines' distinct order ids).
     """
-    matched = heads.join(lines, "sales_order_id", "inner")
     with_lines = lines.select("sales_order_id").distinct()
     lineless = heads.join(with_lines, "sales_order_id", "left_anti")
-    return matched.unionByName(lineless, allowMissingColumns=True)
+    return order_lines(heads, lines).unionByName(lineless, allowMissingColumns=True)
 
 
 def online_order_rows(
@@ -101,7 +105,7 @@ def stage_sales(
     heads = lookup_key(
         heads, lookups.customers, "individual_customer_id", "individual_customer_key", "customer_id", lookups.strict
     )
-    staged = pair_with_lines(heads, distinct_lines(lines)).withColumnRenamed("product_id", "line_product_id")
+    staged = pair_with_lines(heads, lines).withColumnRenamed("product_id", "line_product_id")
     staged = lookup_key(
         staged,
         lookups.products,
@@ -109,7 +113,6 @@ def stage_sales(
         "product_key",
         "line_product_id",
         lookups.strict,
-        broadcast_limit=BROADCAST_ROW_LIMIT,
     )
     staged = staged.withColumn("order_day", F.to_date("order_date"))
     staged = lookup_key(
@@ -119,7 +122,6 @@ def stage_sales(
         "date_key",
         "order_day",
         lookups.strict,
-        broadcast_limit=None if lookups.calendar_bounded else BROADCAST_ROW_LIMIT,
         broadcast=lookups.calendar_bounded,
         unique=lookups.calendar_bounded,
     )
@@ -147,7 +149,7 @@ def fact_rows(staged: DataFrame) -> DataFrame:
 def sales_extract(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Online orders with their distinct lines by left joins; product_id is NULL when the catalogue lacks it."""
     catalogue = products.select(F.col("product_id").alias("_sl_pid")).distinct()
-    staged = pair_with_lines(online_order_rows(orders), distinct_lines(lines))
+    staged = pair_with_lines(online_order_rows(orders), lines)
     staged = staged.join(catalogue, staged["product_id"] == catalogue["_sl_pid"], "left")
     return staged.select(
         "sales_order_id",
@@ -165,8 +167,7 @@ def sales_extract_inner(orders: DataFrame, lines: DataFrame, products: DataFrame
     """First-draft staging by inner joins: lines whose order is online and whose product and customer exist."""
     cols = (*LINE_COLUMNS, "unit_price", "unit_price_discount")
     heads = online_order_rows(orders).join(customers.select("customer_id"), "customer_id", "left_semi")
-    staged = distinct_lines(lines, cols).join(heads, "sales_order_id", "inner")
-    staged = staged.join(products.select("product_id"), "product_id", "left_semi")
+    staged = order_lines(heads, lines, cols).join(products.select("product_id"), "product_id", "left_semi")
     return staged.select(
         "sales_order_detail_id",
         "sales_order_id",
@@ -192,11 +193,11 @@ def line_fact(
     heads = online_order_rows(orders).join(
         customers.select("customer_id", "person_id"), "customer_id", "inner"
     )
-    staged = distinct_lines(lines, cols).join(heads, "sales_order_id", "inner")
-    # The order-date key is looked up while the rows are still partitioned by order id.
-    staged = lookup_key(staged, order_date_dim, "date_id", "date_key", "sales_order_id")
-    staged = lookup_key(staged, person_dim, "individual_customer_id", "individual_customer_key", "person_id", strict=False)
-    staged = lookup_key(staged, product_dim, "product_id", "product_key", "product_id", broadcast_limit=BROADCAST_ROW_LIMIT)
+    # Keys of the order are looked up on the headers. The lines then meet them in one join, which can be split.
+    heads = lookup_key(heads, order_date_dim, "date_id", "date_key", "sales_order_id")
+    heads = lookup_key(heads, person_dim, "individual_customer_id", "individual_customer_key", "person_id", strict=False)
+    staged = order_lines(heads, lines, cols).withColumnRenamed("product_id", "line_product_id")
+    staged = lookup_key(staged, product_dim, "product_id", "product_key", "line_product_id")
     ok = (
         F.col("date_key").isNotNull()
         & F.col("individual_customer_key").isNotNull()

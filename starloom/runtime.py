@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -37,6 +37,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written to the shared checkpoint folder and read back, so that it is never computed again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def application_id(spark: SparkSession) -> str:
     """The running application's id, which scopes work shared between jobs of one application."""
     return _conf(spark, "spark.app.id") or spark.sparkContext.applicationId

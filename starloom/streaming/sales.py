@@ -13,9 +13,9 @@ loses nor counts a line twice.
 
 Lineless orders contribute nothing here (an inner join), unlike the batch loads, which stage them as rejects.
 
-By default the join keeps every unmatched row, since nothing bounds how far apart an order and its lines arrive.
-When the feeds can promise such a bound, `arrival_bound` (e.g. ``"30 days"``) puts event-time watermarks on the
-rows' `modified_date` and a matching time condition on the join, so Spark drops state that can no longer match.
+The join keeps every row it has seen, since nothing bounds how far apart an order and its lines arrive: no row is ever
+dropped for being late. That state lives in RocksDB on the executors' disks, not in memory, and the lines of one order
+are spread over several partitions of it.
 """
 
 from __future__ import annotations
@@ -27,9 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.sales import FACT_KEYS, FACT_MEASURES, Lookups, STAGED_COLUMNS, rejected_condition
-from starloom.operators.keys import BROADCAST_ROW_LIMIT, lookup_key
+from starloom.operators.keys import lookup_key
 from starloom.operators.transforms import day_window, filter_online, merge_to_grain
 
+#: Partitions of the join state that one order's lines may fall into.
+SPREAD = 4
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamingSalesFact:
     """A streaming load of the daily fact into `root` (partial facts, quarantine and the stream checkpoint)."""
@@ -41,14 +46,12 @@ class StreamingSalesFact:
         lookups: Lookups,
         first_day: dt.date,
         last_day: dt.date,
-        arrival_bound: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.lookups = lookups
         self.first_day = first_day
         self.last_day = last_day
-        self.arrival_bound = arrival_bound
 
     @property
     def checkpoint(self) -> str:
@@ -58,45 +61,26 @@ class StreamingSalesFact:
         """Streaming plan: online headers in the day range joined with distinct lines (both streams)."""
         heads = day_window(
             filter_online(headers), "order_date", self.first_day - dt.timedelta(days=1), self.last_day
-        ).select(
-            "sales_order_id",
-            "customer_id",
-            "order_date",
-            # event time must be a zoned timestamp; both feeds convert alike, so only their distance matters
-            F.col("modified_date").cast("timestamp").alias("head_arrival"),
-        )
+        ).select("sales_order_id", "customer_id", "order_date")
+        heads = heads.dropDuplicates(["sales_order_id"]).withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
         items = lines.select(
             "sales_order_detail_id",
             F.col("sales_order_id").alias("line_order_id"),
             F.col("product_id").alias("line_product_id"),
             "order_qty",
             "line_total",
-            F.col("modified_date").cast("timestamp").alias("line_arrival"),
-        )
-        on = heads["sales_order_id"] == items["line_order_id"]
-        if self.arrival_bound is None:
-            heads = heads.dropDuplicates(["sales_order_id"])
-            items = items.dropDuplicates(["sales_order_detail_id"])
-        else:
-            bound = F.expr(f"INTERVAL {self.arrival_bound}")
-            heads = heads.withWatermark("head_arrival", self.arrival_bound).dropDuplicatesWithinWatermark(
-                ["sales_order_id"]
-            )
-            items = items.withWatermark("line_arrival", self.arrival_bound).dropDuplicatesWithinWatermark(
-                ["sales_order_detail_id"]
-            )
-            on = on & items["line_arrival"].between(heads["head_arrival"] - bound, heads["head_arrival"] + bound)
-        return heads.join(items, on, "inner").drop("line_order_id", "head_arrival", "line_arrival")
+            F.pmod(F.xxhash64("sales_order_detail_id"), F.lit(SPREAD)).cast("int").alias("line_spread"),
+        ).dropDuplicates(["sales_order_detail_id"])
+        on = (heads["sales_order_id"] == items["line_order_id"]) & (heads["spread"] == items["line_spread"])
+        return heads.join(items, on, "inner").drop("line_order_id", "spread", "line_spread")
 
     def stage(self, matched: DataFrame) -> DataFrame:
         """Key lookups on one micro-batch of matched rows, as in the batch loads."""
         lk = self.lookups
         rows = lookup_key(matched, lk.customers, "individual_customer_id", "individual_customer_key", "customer_id")
-        rows = lookup_key(
-            rows, lk.products, "product_id", "product_key", "line_product_id", broadcast_limit=BROADCAST_ROW_LIMIT
-        )
+        rows = lookup_key(rows, lk.products, "product_id", "product_key", "line_product_id")
         rows = rows.withColumn("order_day", F.to_date("order_date"))
-        rows = lookup_key(rows, lk.calendar, "date_sql", "date_key", "order_day", broadcast_limit=BROADCAST_ROW_LIMIT)
+        rows = lookup_key(rows, lk.calendar, "date_sql", "date_key", "order_day", broadcast=lk.calendar_bounded, unique=lk.calendar_bounded)
         return rows.select(*STAGED_COLUMNS)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -111,6 +95,15 @@ class StreamingSalesFact:
             staged.unpersist()
 
     def start(self, headers: DataFrame, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
+        # A query takes the session's settings when it starts.
+        before = self.spark.conf.get(_STORE)
+        self.spark.conf.set(_STORE, _ON_DISK)
+        try:
+            return self._start(headers, lines, available_now)
+        finally:
+            self.spark.conf.set(_STORE, before)
+
+    def _start(self, headers: DataFrame, lines: DataFrame, available_now: bool) -> StreamingQuery:
         writer = self.matched(headers, lines).writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self.checkpoint
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
+
 
 from starloom.operators.keys import assign_surrogate_keys, lookup_key, lookup_key_first
 
@@ -36,9 +36,8 @@ def test_lookup_first_takes_lowest_key_and_keeps_rows(spark):
     assert [r.sk for r in got] == [10, 10, None, None]
 
 
-def test_lookup_with_checked_broadcast(spark):
-    dim = spark.createDataFrame([(i, i + 100) for i in range(50)], "nk bigint, sk bigint")
-    facts = spark.range(200).select((F.col("id") % 60).alias("nk"))
-    out = lookup_key(facts, dim, "nk", "sk", broadcast_limit=1000)
-    assert out.count() == 200
-    assert out.where(F.col("sk").isNull()).count() == 200 - 200 // 60 * 50 - min(200 % 60, 50)
+def test_strict_lookup_fails_only_for_probed_keys(spark):
+    dim = spark.createDataFrame([(1, 10), (2, 11), (2, 12)], "nk bigint, sk bigint")
+    assert lookup_key(spark.createDataFrame([(1,)], "nk bigint"), dim, "nk", "sk").first().sk == 10
+    with pytest.raises(Exception, match="matches several rows"):
+        lookup_key(spark.createDataFrame([(1,), (2,)], "nk bigint"), dim, "nk", "sk").collect()
