@@ -48,8 +48,9 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     open_queries = asked.select(F.col("code").alias("query")).distinct().withColumn("limit", F.lit(64)).checkpoint()
     done = []
     for radius in range(BITS + 1):
-        flips = F.expr(f"explode(filter(sequence(0, {(1 << BITS) - 1}), x -> bit_count(x) = {radius}))")
-        probes = _at_segments(open_queries, "query").select("query", "limit", "segment", "value", flips.alias("flip")).withColumn("value", F.expr("value ^ flip"))
+        # One constant: the planner works it out once, not once for each query.
+        flips = F.split(F.lit(",".join(str(x) for x in range(1 << BITS) if x.bit_count() == radius)), ",").cast("array<int>")
+        probes = _at_segments(open_queries, "query").select("query", "limit", "segment", "value", F.explode(flips).alias("flip")).withColumn("value", F.expr("value ^ flip"))
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
         met = probes.join(table, (probes.segment == table.segment) & (probes.value == table.value) & (distance <= F.col("limit")))
         found = met.select("query", "code", "least_id", distance.alias("distance")).distinct()
