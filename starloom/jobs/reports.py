@@ -78,6 +78,27 @@ def top_customers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def buyer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers by the month of their first purchase: how many buy again in each later month, and for how much.
+
+    After the first aggregation a buyer has one row per month at most, so neither window meets a large group.
+    """
+    wh = replayed_warehouse(spark, source_dir)
+    calendar = F.broadcast(wh.table(pl.D_DATE).select("date_key", F.trunc("date_sql", "month").alias("month")))
+    customers = wh.table(pl.D_CUSTOMER).select("individual_customer_key", "individual_customer_id")
+    per_key = wh.table(pl.FACT).join(calendar, "date_key").groupBy("individual_customer_key", "month").agg(F.sum("line_total").alias("t"))
+    months = per_key.join(customers, "individual_customer_key").groupBy("individual_customer_id", "month").agg(F.sum("t").alias("t"))
+    first = F.min("month").over(Window.partitionBy("individual_customer_id"))
+    cohorts = (
+        months.withColumn("cohort_month", first)
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "months_since")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.sum("t").cast("decimal(38,6)").alias("line_total"))
+    )
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "months_since", "buyers", everyone.alias("cohort_buyers"), "line_total")
+
+
 def daily_online_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantity, revenue and fact rows per calendar day, zero on days without sales."""
     wh = replayed_warehouse(spark, source_dir)
