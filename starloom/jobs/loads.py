@@ -6,6 +6,9 @@ Runs of the replayed warehouse (see `starloom.jobs.shared`): the initial load, t
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from starloom.functions.dates import OPEN_END, OPEN_END_2099
 from starloom.jobs.shared import BATCH_WATERMARKS, RUNS, replayed_warehouse, run_seq, sources_for_batch, src
 from starloom.operators.changes import customer_snapshot, product_snapshot
 from starloom.operators.scd2 import CUSTOMER_SPEC, PRODUCT_SPEC, scd2
-from starloom.operators.transforms import current_rows
+from starloom.operators.transforms import current_rows, day_window
 from starloom.plans import dimensions as dims
 from starloom.plans import pipelines as pl
 from starloom.plans.sales import FACT_KEYS, REJECT_COLUMNS, rejected_condition, stage_sales
@@ -21,6 +24,9 @@ from starloom.plans.warehouse import Warehouse
 from starloom.runtime import checkpointed, concurrently, new_work_dir
 
 
+_ADDED = ("product_quantity AS added_quantity", "line_total AS added_line_total")
+
+
 class StopRun(RuntimeError):
     """Raised by a progress hook to stop a run part-way, as a crash would."""
 
@@ -156,6 +162,30 @@ def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.refresh().table(pl.FACT)
 
 
+def punctual_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The initial load and both incremental runs, each over the orders that had arrived by its last day only."""
+    root = new_work_dir(spark, "punctual")
+
+    def arrived(batch: int, end: dt.date) -> pl.SalesSources:
+        sources = sources_for_batch(spark, source_dir, batch)
+        return replace(sources, orders=day_window(sources.orders, "modified_date", through=end))
+
+    pl.initial_load(spark, root, arrived(0, pl.INITIAL_WATERMARK))
+    for batch, as_of in RUNS:
+        pl.incremental_load(spark, root, arrived(batch, as_of), as_of)
+    return Warehouse(spark, root)
+
+
+def late_order_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What loading the late orders afterwards adds to each fact row, and the row's totals with it."""
+    wh = punctual_warehouse(spark, source_dir)
+    pl.backfill_late_orders(spark, wh.root, src(spark, source_dir, "src_order_header"), src(spark, source_dir, "src_order_detail"))
+    wh.refresh()
+    if not wh.has(pl.LATE_SALES):  # every order came in time
+        return _fact(wh, wh.latest().seq).limit(0).selectExpr(*FACT_KEYS, *_ADDED, "product_quantity", "line_total")
+    return wh.table(pl.LATE_SALES).selectExpr(*FACT_KEYS, *_ADDED).join(wh.table(pl.FACT), list(FACT_KEYS))
+
+
 def history_reload_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after a history reload replaced an earlier one: keys from 1, open until 2099-12-31."""
     products = src(spark, source_dir, "src_product")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,11 @@ from pyspark.sql import types as T
 
 from starloom.functions.dates import OPEN_END_2099, as_date
 from starloom.operators.scd2 import CUSTOMER_SPEC, PRODUCT_SPEC, DimensionSpec, Scd2Result, scd2
-from starloom.operators.transforms import current_rows
+from starloom.operators.transforms import current_rows, day_window, filter_online, merge_to_grain
 from starloom.plans import dimensions as dims
 from starloom.plans.sales import (
+    FACT_KEYS,
+    FACT_MEASURES,
     STAGED_COLUMNS,
     Lookups,
     fact_rows,
@@ -30,7 +33,7 @@ from starloom.plans.sales import (
     stage_sales,
 )
 from starloom.plans.warehouse import Run, Warehouse, WarehouseError
-from starloom.runtime import concurrently
+from starloom.runtime import checkpointed, concurrently
 
 INITIAL_WATERMARK = dt.date(2013, 12, 31)
 
@@ -42,6 +45,7 @@ D_DATE, D_CUSTOMER, D_PRODUCT, FACT, QUARANTINE = (
     "quarantine",
 )
 PRODUCT_CHANGES, CUSTOMER_CHANGES = "product_change_classes", "customer_change_classes"
+LATE_ORDERS, LATE_SALES = "late_orders", "late_sales"
 
 _TS = T.TimestampNTZType()
 DATE_SCHEMA = T.StructType(
@@ -171,20 +175,26 @@ def _load_staged(run: Run, staged: DataFrame, on_violation: str) -> None:
             raise ValueError(f"on_violation must be 'quarantine' or 'error', not {on_violation!r}")
         run.append(QUARANTINE, rejects.select(*STAGED_COLUMNS), sort_by=("sales_order_id",))
         run.append(FACT, fact_rows(staged), sort_by=("date_key",))
-        totals = staged.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.col("order_qty").cast("bigint")), F.lit(0)).alias("quantity"),
-            F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(38,6)").alias("line_total"),
-        ).first()
-        run.stats[str(run.seq)] = {
-            "staged_rows": totals["rows"],
-            "staged_quantity": totals["quantity"],
-            "staged_line_total": str(totals["line_total"]),
-        }
+        _count_staged(run, run.seq, staged)
     finally:
         staged.unpersist()
 
 
+def _count_staged(run: Run, seq: int, staged: DataFrame) -> None:
+    """Add the staged rows to the totals recorded for run `seq`."""
+    totals = staged.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.col("order_qty").cast("bigint")), F.lit(0)).alias("quantity"),
+        F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(38,6)").alias("line_total"),
+    ).first()
+    before = run.stats.get(str(seq), {"staged_rows": 0, "staged_quantity": 0, "staged_line_total": "0"})
+    run.stats[str(seq)] = {
+        "staged_rows": before["staged_rows"] + totals["rows"],
+        "staged_quantity": before["staged_quantity"] + totals["quantity"],
+        "staged_line_total": str(Decimal(before["staged_line_total"]) + totals["line_total"]),
+    }
+
+
 def initial_load(
     spark: SparkSession,
     root: str,
@@ -285,6 +295,54 @@ def incremental_load(
     return LoadResult(wh, run.seq)
 
 
+def backfill_late_orders(
+    spark: SparkSession, root: str, orders: DataFrame, lines: DataFrame, progress: Progress | None = None
+) -> LoadResult:
+    """Add the online orders that reached the extract after the load covering their order day had run.
+
+    An order is late if its `modified_date` lies after the last day of that load. Late rows take the dimension
+    versions that were open after the load, and are summed into the fact rows it wrote; rejects go to the quarantine.
+    Only the parts of the fact whose window has late orders are written anew. Dimensions and the watermark stay as they
+    are. Loaded orders are remembered in `late_orders`, so that running this again adds nothing; what was added to each
+    fact row stands in `late_sales`.
+    """
+    wh = Warehouse(spark, root)
+    loads = [c for c in wh.history() if c.kind in ("initial", "reload", "incremental")]
+    first = max((i for i, c in enumerate(loads) if c.kind != "incremental"), default=None)
+    if first is None:
+        raise WarehouseError(f"{root} does not hold the load that its fact began with")
+    run = wh.begin("backfill")
+    run.on_write = progress
+    late, after = None, None
+    for load in loads[first:]:
+        heads = day_window(filter_online(orders), "order_date", after, load.watermark)
+        heads = day_window(heads, "modified_date", after=load.watermark).withColumn("load", F.lit(load.seq))
+        late, after = heads if late is None else late.unionByName(heads), load.watermark
+    if LATE_ORDERS in run.tables:
+        late = late.join(run.table(LATE_ORDERS), "sales_order_id", "left_anti")
+    late = checkpointed(late.select("sales_order_id", "customer_id", "order_date", "online_order_flag", "load"))
+    # All loads' late orders find their lines in one pass over the order lines.
+    late_lines = checkpointed(lines.join(late.select("sales_order_id"), "sales_order_id", "left_semi"))
+    with_late = {r["load"] for r in late.select("load").distinct().collect()}  # one number per load
+    for load in (c for c in loads[first:] if c.seq in with_late):
+        calendar, customers, products = (wh.table(t, at=load.seq) for t in (D_DATE, D_CUSTOMER, D_PRODUCT))
+        if load.kind == "incremental":
+            customers, products = current_rows(customers), current_rows(products)
+        lookups = key_lookups(calendar, customers, products, strict=load.kind != "reload")
+        staged = checkpointed(stage_sales(late.where(F.col("load") == load.seq), late_lines, lookups))
+        run.append(QUARANTINE, staged.where(rejected_condition()).select(*STAGED_COLUMNS), ("sales_order_id",), load.seq)
+        added = run.append(LATE_SALES, fact_rows(staged))
+        whole = run.table(FACT, load.seq).unionByName(added)
+        measures = {name: (name, kind) for name, (_, kind) in FACT_MEASURES.items()}
+        run.replace_part(FACT, load.seq, merge_to_grain(whole, FACT_KEYS, measures), ("date_key",))
+        _count_staged(run, load.seq, staged)
+    if not with_late:
+        return LoadResult(wh, None, skipped=True)
+    run.append(LATE_ORDERS, late.select("sales_order_id"))
+    run.commit(wh.watermark())
+    return LoadResult(wh, run.seq)
+
+
 def full_load(
     spark: SparkSession,
     root: str,
@@ -342,7 +400,7 @@ def history_reload(
     wh = Warehouse(spark, root)
     run = wh.begin("reload")
     run.on_write = progress
-    _empty(run, [FACT, QUARANTINE, D_CUSTOMER, D_PRODUCT, D_DATE, PRODUCT_CHANGES, CUSTOMER_CHANGES])
+    _empty(run, [FACT, QUARANTINE, D_CUSTOMER, D_PRODUCT, D_DATE, PRODUCT_CHANGES, CUSTOMER_CHANGES, LATE_ORDERS, LATE_SALES])
     calendar, customers, products = concurrently(
         lambda: run.replace(D_DATE, dims.calendar_dimension(spark, dims.LONG_CALENDAR_START, dims.LONG_CALENDAR_END)),
         lambda: run.replace(D_CUSTOMER, dims.customer_dimension(sources.individuals, valid_from=None)),

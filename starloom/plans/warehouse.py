@@ -209,15 +209,25 @@ class Run:
         self.tables[name] = {"schema": json.loads(df.schema.json()), "parts": [{"run": self.seq, "path": path}]}
         return self.wh.spark.read.schema(df.schema).parquet(path)
 
-    def append(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = ()) -> DataFrame:
-        """Add the rows of `df` to table `name` (created when missing); returns the rows written."""
+    def append(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = (), run: int | None = None) -> DataFrame:
+        """Add the rows of `df` to table `name` (created when missing); returns the rows written.
+
+        The rows count as written by this run, or by the earlier `run` that they complete.
+        """
         path = self._write(name, df, sort_by)
         entry = self.tables.get(name)
         parts = list(entry["parts"]) if entry else []
-        parts.append({"run": self.seq, "path": path})
+        parts.append({"run": self.seq if run is None else run, "path": path})
         self.tables[name] = {"schema": json.loads(df.schema.json()), "parts": parts}
         return self.wh.spark.read.schema(df.schema).parquet(path)
 
+    def replace_part(self, name: str, run: int, df: DataFrame, sort_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write `df` in place of the rows that `run` wrote to table `name`; rows of other runs stay as they are."""
+        entry = self.tables[name]
+        others = [p for p in entry["parts"] if p["run"] != run]
+        self.tables[name] = entry | {"parts": others}
+        return self.append(name, df, sort_by, run)
+
     def append_rows(self, name: str, df: DataFrame) -> DataFrame:
         """`INSERT ... SELECT` into named columns: `df` is aligned to the table's columns by name, columns it lacks
         become NULL, and the rows are appended."""
@@ -239,10 +249,11 @@ class Run:
         stay on disk, unreferenced)."""
         self.tables[name] = {"schema": json.loads(schema.json()), "parts": []}
 
-    def table(self, name: str) -> DataFrame:
-        """A table as this attempt sees it: its own writes, or the last committed state."""
+    def table(self, name: str, run: int | None = None) -> DataFrame:
+        """A table as this attempt sees it: its own writes, or the last committed state; of one `run` if given."""
         entry = self.tables[name]
-        return self.wh._read(T.StructType.fromJson(entry["schema"]), [p["path"] for p in entry["parts"]])
+        paths = [p["path"] for p in entry["parts"] if run is None or p["run"] == run]
+        return self.wh._read(T.StructType.fromJson(entry["schema"]), paths)
 
     def commit(self, watermark: dt.date | None) -> None:
         """Append the commit record; this single small write makes the run visible."""
