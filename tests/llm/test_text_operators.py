@@ -128,6 +128,20 @@ def test_encoder_gives_the_tokenizer_s_ids():
         assert [x.tolist() for x in ids] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_joins_chunks_as_the_tokenizer_would(name):
+    """Random runs of letters, accents that combine, stops, quotes, blanks and control characters."""
+    plain = Tokenizer.from_file(tokenizer(name))
+    plain.encode_special_tokens = True
+    rng = random.Random(5)
+    parts = [*"abzAZéÀß .,;:!?'-_&<\n\t\r\x1c\x1f\x850²١jJΣİǅ中ª", "\u0301", "\u030c", "'s", "'ll", "  ", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(20_000)]
+    encoder = encode.TextEncoder(encode.definition(tokenizer(name)))
+    assert encoder.whole_words
+    wanted = plain.encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in encoder.encode(texts)] == [e.ids for e in wanted]
+
+
 def test_token_files_round_trip(spark):
     for n in (0, 1, 5, 300_001):
         ids = np.random.default_rng(n).zipf(1.2, n).clip(0, 2**32 - 1).astype("<u4")
