@@ -23,6 +23,8 @@ from starloom.llm.encode import TextEncoder, definition
 from starloom.runtime import new_work_dir
 
 WINDOW, CONTEXT = 64, 16
+#: Windows scored at a time.
+BATCH = 16
 #: Frequent ids have a vector and an output of their own; the others share one each by band of frequency.
 INPUTS, SINGLE, BANDS, WIDTH = 4096, 224, 32, 16
 #: Most words whose counts go to every task; the counts of rarer words are joined.
@@ -136,23 +138,28 @@ def id_scores(w: Weights, vocabulary: Vocabulary, texts: list[np.ndarray]) -> np
     result = vocabulary.inner[np.concatenate(texts)]
     mixing = np.concatenate([w["query"] / np.float32(math.sqrt(WIDTH)), w["key"], w["value"]], axis=1)
     out, seen = np.vstack([w["out"], w["bias"]]), np.tri(WINDOW, dtype=np.float32)
-    for lo in range(0, len(inputs), 64):
-        part = slice(lo, lo + 64)
+    # The large intermediate arrays are allocated once and stay in the processor's cache.
+    weight_space = np.empty((BATCH, WINDOW, WINDOW), np.float32)
+    class_space, ones = np.empty((BATCH * WINDOW, SINGLE + BANDS), np.float32), np.ones(SINGLE + BANDS, np.float32)
+    for lo in range(0, len(inputs), BATCH):
+        part = slice(lo, lo + BATCH)
         mask = scored[part]
         # As `_attend`, in fewer passes: sums are divided last, and no maximum is taken off before exp().
         x = w["ids"][inputs[part]] + w["places"]
         q, k, v = np.split((x.reshape(-1, WIDTH) @ mixing).reshape(len(x), WINDOW, 3 * WIDTH), 3, axis=2)
         with np.errstate(over="ignore", invalid="ignore"):
-            a = q @ k.transpose(0, 2, 1)
+            a = np.matmul(q, np.ascontiguousarray(k.transpose(0, 2, 1)), out=weight_space[: len(x)])
             np.exp(a, out=a)
             a *= seen
-            h = x + a @ v / a.sum(axis=2, keepdims=True)
+            h = x + a @ v / (a @ ones[:WINDOW])[:, :, None]
             if not np.isfinite(h).all():
                 h = _attend(w, inputs[part])[0]
-            z = np.column_stack([h[mask], np.ones(np.count_nonzero(mask), np.float32)]) @ out
+            states = np.column_stack([h[mask], np.ones(np.count_nonzero(mask), np.float32)])
+            z = np.matmul(states, out, out=class_space[: len(states)])
             right = z[np.arange(len(z)), kinds[part][mask]]
-            total = np.exp(z).sum(axis=1)
+            total = np.exp(z, out=z) @ ones
         if not (np.isfinite(total).all() and total.all()):
+            z = states @ out
             most = z.max(axis=1)
             right, total = right - most, np.exp(z - most[:, None]).sum(axis=1)
         result[at[part][mask]] += right - np.log(total)
