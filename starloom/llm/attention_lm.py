@@ -2,8 +2,8 @@
 
 The model predicts each subword id from the ones before it. It is written in numpy: one attention layer over windows
 of `WINDOW` ids. Neighbouring windows overlap, so that each id is scored once and, beyond the start of its text, with
-at least `CONTEXT` ids before it. Training starts with a bounded sample and goes on where the documents are: every
-task improves the model on its own share of them, and the results are averaged.
+at least `CONTEXT` ids before it. Training starts with a bounded sample and goes on with all documents where they are:
+every task improves the model on its own part of them, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from starloom.llm.encode import TextEncoder, definition
 from starloom.runtime import new_work_dir
 
 WINDOW, CONTEXT = 64, 16
-#: Windows scored at a time.
-BATCH = 16
+#: Windows scored at a time, and those that training takes for a step.
+BATCH, STEP = 16, 64
+#: Ids that a task trains on at a time.
+_PASS = 1 << 18
 #: Frequent ids have a vector and an output of their own; the others share one each by band of frequency.
 INPUTS, SINGLE, BANDS, WIDTH = 4096, 224, 32, 16
 #: Most words whose counts go to every task; the counts of rarer words are joined.
@@ -103,16 +105,17 @@ def _gradients(w: Weights, rows: np.ndarray, kinds: np.ndarray, scored: np.ndarr
 
 
 def _improve(w: Weights, rows: np.ndarray, kinds: np.ndarray, scored: np.ndarray, steps: int, rate: float, seed: int) -> Weights:
-    """Adam with a falling step size over random batches of windows."""
+    """Adam with a falling step size over batches of windows, all of which take their turn in random order."""
     rng, w = np.random.default_rng(seed), {k: v.copy() for k, v in w.items()}
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    order, size = rng.permutation(len(rows)), min(STEP, len(rows))
     for step in range(1, steps + 1):
-        pick = rng.integers(0, len(rows), min(64, len(rows)))
+        pick = order.take(np.arange((step - 1) * size, step * size), mode="wrap")
         for k, g in _gradients(w, rows[pick], kinds[pick], scored[pick]).items():
             first[k] += 0.1 * (g - first[k])
             second[k] += 0.01 * (g * g - second[k])
-            size = rate * (1 - 0.9 * step / steps)
-            w[k] -= size * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
+            pace = rate * (1 - 0.9 * step / steps)
+            w[k] -= pace * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
     return w
 
 
@@ -185,48 +188,69 @@ class AttentionModel:
     end: int
 
 
-def learn_model(docs: DataFrame, tokenizer: str, sample: int = 1500, share: int = 64, steps: int = 400) -> AttentionModel:
-    """Train on the texts of `docs`.
+def _id_counts(encoded: DataFrame, kind: str, size: int) -> np.ndarray:
+    """How often each id below `size` stands in the encoded texts."""
 
-    sample: texts, chosen by a hash of doc_id, that the first weights and the ids' frequencies come from. share: one
-    document in so many takes part in the second stage, in which the tasks improve the weights on what they hold; it
-    grows with the documents and returns one set of weights (300 kB) per task.
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for b in batches:
+            for ids in b.column(0):
+                counts += np.bincount(np.frombuffer(ids.as_py(), kind), minlength=size)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+
+    counts = np.zeros(size, np.int64)
+    found = encoded.select("ids").mapInArrow(each, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def learn_model(docs: DataFrame, tokenizer: str, sample: int = 1500, steps: int = 400) -> AttentionModel:
+    """Train on the texts of `docs`, all of which count for the ids' frequencies and for the weights.
+
+    sample: texts, chosen by a hash of doc_id, on which the first `steps` steps are made. From there the tasks improve
+    the weights on all the texts they hold, and each returns one set of weights (300 kB).
     """
     model = definition(tokenizer)
-    encoder = TextEncoder.of(model)
-    end = encoder.tokenizer.get_vocab_size()
-    texts = docs.where("text is not null").select("doc_id", F.col("text").cast("string"))
-    ids = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    first = texts.join(ids, "doc_id").select("text")
-    tokens = first.mapInArrow(lambda bs: (pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in _encoded(TextEncoder.of(model), b.column(0), end)], pa.binary())], ["ids"]) for b in bs), "ids binary")
-    known = [np.frombuffer(x.as_py(), "<u4") for x in tokens.toArrow().column("ids")]
-    vocabulary = Vocabulary.of(np.bincount(np.concatenate(known), minlength=end + 1) if known else np.ones(end + 1))
+    end = TextEncoder.of(model).tokenizer.get_vocab_size()
+    kind = "<u2" if end < 1 << 16 else "<u4"
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            ids = [x.astype(kind).tobytes() for x in _encoded(TextEncoder.of(model), b.column(1), end)]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    # Encoding takes longer than reading ids again.
+    folder = new_work_dir(docs.sparkSession, "training-ids")
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts.mapInArrow(encode, "doc_id long, ids binary").write.parquet(folder + "/ids")
+    encoded = docs.sparkSession.read.parquet(folder + "/ids")
+    vocabulary = Vocabulary.of(_id_counts(encoded, kind, end + 1))
+    chosen = encoded.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    known = [np.frombuffer(x.as_py(), kind) for x in encoded.join(chosen, "doc_id").select("ids").toArrow().column("ids")]
     weights = _new_weights()
-    if not known:
-        return AttentionModel(weights, vocabulary, model, end)
-    weights = _improve(weights, *_windows(known, vocabulary)[:3], steps, 0.02, 1)
+    if known:
+        weights = _improve(weights, *_windows(known, vocabulary)[:3], steps, 0.02, 1)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mine, seen = weights, 0
+        mine, seen, held, size = weights, 0, [], 0
         for b in batches:
-            held, size = [], 0
-            for ids in _encoded(TextEncoder.of(model), b.column(0), end):
-                held.append(ids)
-                size += len(ids)
-                if size > 1 << 18:
+            for ids in b.column(0):
+                held.append(np.frombuffer(ids.as_py(), kind))
+                size += len(held[-1])
+                if size >= _PASS:
                     mine, seen, held, size = _pass(mine, held), seen + size, [], 0
-            if held:
-                mine, seen = _pass(mine, held), seen + size
+        if held:
+            mine, seen = _pass(mine, held), seen + size
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([_pack(mine)], pa.binary()), pa.array([seen], pa.int64())], ["weights", "seen"])
 
     def _pass(w: Weights, held: list[np.ndarray]) -> Weights:
         windows = _windows(held, vocabulary)[:3]
-        return _improve(w, *windows, max(1, len(windows[0]) // 64), 0.002, len(windows[0]))
+        return _improve(w, *windows, -(-len(windows[0]) // STEP), 0.002, len(windows[0]))
 
-    rest = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(share)) == 0).select("text")
     total, sums = 0, {k: np.zeros(v.shape) for k, v in weights.items()}
-    for row in rest.mapInArrow(local, "weights binary, seen long").collect():  # one row per task
+    for row in encoded.select("ids").mapInArrow(local, "weights binary, seen long").collect():  # one row per task
         total += row.seen
         for k, v in np.load(io.BytesIO(row.weights)).items():
             sums[k] += row.seen * v

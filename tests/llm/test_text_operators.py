@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -219,6 +220,18 @@ def test_language_model_scores(spark, common):
     assert -3 < np.mean(seen) < 0 and got[62].score / got[62].n_tokens < min(seen)
 
 
+def test_language_model_learns_from_every_text(spark):
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("abcdefghij", k=5)) + " " + sentence(rng, 5) for _ in range(80)]
+    model = attention_lm.learn_model(documents(spark, texts), tokenizer("byte_bpe_50k.json"), sample=1, steps=5)
+    ids = np.concatenate(list(attention_lm._encoded(encode.TextEncoder.of(model.tokenizer), pa.array(texts), model.end)))
+    wanted = attention_lm.Vocabulary.of(np.bincount(ids, minlength=model.end + 1))
+    assert (model.vocabulary.kind == wanted.kind).all() and np.allclose(model.vocabulary.inner, wanted.inner)
+    rows = np.unique(wanted.row[ids[ids != model.end]])
+    moved = np.abs(model.weights["ids"] - attention_lm._new_weights()["ids"]).max(axis=1)
+    assert (moved[rows] > 1e-5).all()
+
+
 def test_windows_score_each_id_once():
     vocabulary = attention_lm.Vocabulary.of(np.ones(300))
     texts = [np.arange(n, dtype="<u4") % 300 for n in (1, 63, 64, 65, 112, 113, 500)]
