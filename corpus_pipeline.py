@@ -16,9 +16,15 @@ from starloom.runtime import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: null texts and those without a letter."""
-    found = language.learn_languages(docs).identify(docs)
-    rejected = found.where(F.col("lang_pred") == language.UNDETERMINED).select("doc_id")
+    """Drop documents without any text in a language: null texts and those without a letter.
+
+    That holds as well if no document names its language, so that none can be learned.
+    """
+    profiles = language.learn_languages(docs)
+    if profiles.languages:
+        rejected = profiles.identify(docs).where(F.col("lang_pred") == language.UNDETERMINED).select("doc_id")
+    else:
+        rejected = language.without_letters(docs).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -102,6 +102,16 @@ class LanguageProfiles:
         return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(each, "doc_id long, lang_pred string, score double")
 
 
+def without_letters(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents whose text is null or has no letter, and so is in no language."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array([not any(map(str.isalpha, t.as_py() or "")) for t in b.column(1)], pa.bool_()))
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(each, "doc_id long, text string")
+
+
 def learn_languages(docs: DataFrame, among: Column | None = None, per_language: int = 1500) -> LanguageProfiles:
     """Profiles of the languages that `docs` names in `lang`.
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starloom.llm import attention_lm, chat, components, decontaminate, encode, hamming_search, language, licenses, packing, simhash, token_files, toxicity
 from starloom.runtime import new_work_dir
 
@@ -204,6 +205,15 @@ def test_language_profiles(spark):
     assert [r.lang_pred for r in odd] == ["und", "und", "und", "yy"] and odd[0].score == 0
 
 
+def test_pipeline_keeps_documents_of_unnamed_languages(spark, tmp_path):
+    rng = random.Random(11)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(30)) for _ in range(20)] + [None, "", "12 !!"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(10)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, "none of these words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} == set(range(20))
+
+
 @pytest.mark.parametrize("common", [1 << 20, 2])
 def test_language_model_scores(spark, common):
     rng = random.Random(9)
