@@ -1,12 +1,15 @@
-"""Licence notices in documents, paragraph by paragraph.
+"""Licence notices in documents, on one line or wrapped over several.
 
-A logistic regression over the words and word pairs of a paragraph names the licence family or `none`. It learns from
-known notices and from ordinary paragraphs, some of which speak of licences without granting one. A named family is
-only reported if the paragraph also covers enough of one of the family's notices.
+A logistic regression over the words and word pairs of a passage names the licence family or `none`. It learns from
+known notices and from ordinary passages, some of which speak of licences without granting one. A named family is
+only reported if the passage also covers enough of one of the family's notices. Passages are lines and runs of
+neighbouring lines, so that a wrapped notice is seen whole, also among prose.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -76,6 +79,10 @@ ORDINARY: tuple[str, ...] = (
 )
 
 
+def _plain_words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
+
 def _words(text: Column) -> Column:
     return F.split(F.lower(text), "[^a-z0-9]+")
 
@@ -89,15 +96,31 @@ def _terms(text: Column) -> Column:
 
 @dataclass
 class LicenseModel:
-    """terms has a row per term: its weight for each class, and the notices it stands in.
-
-    telling: words of which a paragraph needs at least one to be anything but `none`.
-    """
+    """terms has a row per term: its weight for each class, and the notices it stands in."""
 
     classes: list[str]
     bias: list[float]
     terms: DataFrame
-    telling: list[str]
+    notices: list[str]
+    ordinary: list[str]
+
+    def telling(self, least_overlap: float) -> list[str]:
+        """Words so chosen that a text without any of them covers less than that of every notice.
+
+        Words of many notices come first, numbers and words of ordinary passages last, the longer ones before the
+        shorter, so that few texts hold any.
+        """
+        often = Counter(w for notice in self.notices for w in set(_plain_words(notice)))
+        chosen, common = set(), {w for text in self.ordinary for w in _plain_words(text)}
+        for notice in self.notices:
+            words = _plain_words(notice)
+            terms, lost = {(w,) for w in words} | set(zip(words, words[1:])), set()
+            for word in sorted(set(words), key=lambda w: (1, -len(w), w) if w in common or w.isdigit() else (0, -often[w], -len(w), w)):
+                if len(terms) - sum(not lost.isdisjoint(t) for t in terms) < least_overlap * len(terms):
+                    break
+                lost.add(word)
+            chosen |= lost
+        return sorted(chosen)
 
 
 def train_license_model(spark: SparkSession, notices: dict[str, tuple[str, ...]] = NOTICES, ordinary: tuple[str, ...] = ORDINARY) -> LicenseModel:
@@ -121,33 +144,63 @@ def train_license_model(spark: SparkSession, notices: dict[str, tuple[str, ...]]
     stated = texts.withColumn("terms", _terms(F.col("text"))).select("family", "notice", F.size("terms").alias("size"), F.explode("terms").alias("term"))
     places = stated.groupBy("term").agg(F.collect_list(F.struct("family", "notice", "size")).alias("notices"))
     bias = fitted.interceptVector.toArray().tolist()
-    # Without a term that speaks more for a family than for `none`, the bias decides. A pair is known by its longer word.
-    telling = {max(t.split(), key=len) for t, w in zip(vectors.vocabulary, weights) if max(w[1:]) > w[0]}
-    return LicenseModel(classes, bias, table.join(places, "term", "full"), sorted(telling))
+    return LicenseModel(classes, bias, table.join(places, "term", "full"), [t for ts in notices.values() for t in ts], list(ordinary))
+
+
+def _passages(docs: DataFrame, longest: int) -> DataFrame:
+    """(doc_id, paragraph, last, text): every run of lines, from line `paragraph` to line `last`, that a notice can fill.
+
+    Runs hold no line without a word, and at most `longest` words between their first and last line.
+    """
+    lines = docs.select("doc_id", F.split("text", r"\r?\n").alias("lines"))
+    lines = lines.withColumn("words", F.transform("lines", lambda t: F.size(F.filter(_words(t), lambda w: w != ""))))
+
+    def fits(first: Column, last: Column) -> Column:
+        inner = F.slice("words", first + 2, F.greatest(last - first - 1, F.lit(0)))
+        ends = (F.get("words", first) > 0) & (F.get("words", last) > 0)
+        return (first == last) | (ends & ~F.exists(inner, lambda n: n == 0) & (F.aggregate(inner, F.lit(0), lambda a, n: a + n) <= longest))
+
+    def runs(first: Column) -> Column:
+        lasts = F.sequence(first, F.least(first + longest + 1, F.size("lines") - 1))
+        return F.transform(F.filter(lasts, lambda last: fits(first, last)), lambda last: F.struct(first.alias("paragraph"), last.alias("last"), F.array_join(F.slice("lines", first + 1, last - first + 1), "\n").alias("text")))
+
+    return lines.select("doc_id", F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.size("lines") - 1), runs))).alias("run")).select("doc_id", "run.*")
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel, least_probability: float = 0.5, least_overlap: float = 0.6) -> DataFrame:
-    """(doc_id, paragraph, family, probability, overlap, text) of each licence notice; paragraphs are lines, from 0.
+    """(doc_id, paragraph, family, probability, overlap, text) of each licence notice.
 
-    overlap: share of a notice's words and word pairs that the paragraph holds. Null and empty texts have no notices.
+    paragraph: the line, from 0, on which the notice begins; text: its line or lines. overlap: share of a known
+    notice's words and word pairs that they hold. Of passages that share a line the one with the largest overlap is
+    taken, and the shortest of equals. Null and empty texts have no notices.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("paragraph", "text"))
-    if max(model.bias[1:]) < model.bias[0]:
-        lines = lines.where(F.arrays_overlap(_words(F.col("text")), F.array(*map(F.lit, model.telling)).cast("array<string>")))
+    telling = F.array(*map(F.lit, model.telling(least_overlap))).cast("array<string>")
+    may_hold = F.arrays_overlap(_words(F.col("text")), telling)
+    lines = _passages(docs.where(may_hold), max((len(_plain_words(n)) for n in model.notices), default=0)).where(may_hold)
+    passage = ["doc_id", "paragraph", "last"]
     # The terms of all notices are a small table, whatever the documents hold.
-    found = lines.select("doc_id", "paragraph", F.explode(_terms(F.col("text"))).alias("term")).join(F.broadcast(model.terms), "term")
+    found = lines.select(*passage, F.explode(_terms(F.col("text"))).alias("term")).join(F.broadcast(model.terms), "term")
     sums = [F.sum(F.coalesce(F.col("weights")[i], F.lit(0.0))).alias(f"w{i}") for i in range(len(model.classes))]
-    scores = found.groupBy("doc_id", "paragraph").agg(*sums)
+    scores = found.groupBy(*passage).agg(*sums)
     odds = F.array(*[F.struct((F.col(f"w{i}") + b).alias("odds"), F.lit(c).alias("family")) for i, (c, b) in enumerate(zip(model.classes, model.bias))])
     named = (
-        scores.select("doc_id", "paragraph", odds.alias("odds")).withColumn("best", F.array_max("odds"))
+        scores.select(*passage, odds.alias("odds")).withColumn("best", F.array_max("odds"))
         .withColumn("probability", 1 / F.aggregate("odds", F.lit(0.0), lambda s, o: s + F.exp(o["odds"] - F.col("best.odds"))))
         .where((F.col("best.family") != NONE) & (F.col("probability") >= least_probability))
-        .select("doc_id", "paragraph", F.col("best.family").alias("family"), "probability")
+        .select(*passage, F.col("best.family").alias("family"), "probability")
     )
     # Compare what was named with the family's notices.
-    likely = lines.join(named, ["doc_id", "paragraph"])
+    likely = lines.join(named, passage)
     shared = likely.withColumn("term", F.explode(_terms(F.col("text")))).join(F.broadcast(model.terms.select("term", F.explode("notices").alias("of"))), "term")
-    shared = shared.where("family = of.family").groupBy("doc_id", "paragraph", "family", "probability", "text", "of").agg((F.count("*") / F.first("of.size")).alias("overlap"))
-    closest = shared.groupBy("doc_id", "paragraph", "family", "probability", "text").agg(F.max("overlap").alias("overlap"))
-    return closest.where(F.col("overlap") >= least_overlap).select("doc_id", "paragraph", "family", "probability", "overlap", "text")
+    shared = shared.where("family = of.family").groupBy(*passage, "family", "probability", "text", "of").agg((F.count("*") / F.first("of.size")).alias("overlap"))
+    closest = shared.groupBy(*passage, "family", "probability", "text").agg(F.max("overlap").alias("overlap")).where(F.col("overlap") >= least_overlap)
+    # The best passage first, then those that share no line with one taken before.
+    rank = F.struct((-F.col("overlap")).alias("missing"), (F.col("last") - F.col("paragraph")).alias("more"), "paragraph", "last", "family", "probability", "overlap", "text")
+    ranked = closest.groupBy("doc_id").agg(F.sort_array(F.collect_list(rank)).alias("found"))
+
+    def take(taken: Column, one: Column) -> Column:
+        shares = F.exists(taken, lambda t: (t["paragraph"] <= one["last"]) & (t["last"] >= one["paragraph"]))
+        return F.when(shares, taken).otherwise(F.concat(taken, F.array(one)))
+
+    best = F.aggregate("found", F.filter("found", lambda _: F.lit(False)), take)
+    return ranked.select("doc_id", F.explode(best).alias("n")).select("doc_id", *[f"n.{c}" for c in ("paragraph", "family", "probability", "overlap", "text")])

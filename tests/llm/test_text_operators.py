@@ -253,3 +253,15 @@ def test_license_notices(spark):
     texts = ["x\nLicensed under the Apache License, Version 2.0.\ny", "He was granted a license to fish.", "Released under the MIT License.", None, "", "plain words"]
     found = licenses.find_licenses(documents(spark, texts), licenses.train_license_model(spark)).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(0, 1, "Apache"), (2, 0, "MIT")}
+
+
+def test_wrapped_license_notices(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:"
+    mit = "Permission is hereby granted, free of charge,\r\nto any person obtaining a copy of this software\r\nand associated documentation files, to deal in it."
+    apart = "Redistribution and use in source and binary forms, with or without\n\nmodification, are permitted provided that the following conditions"
+    neighbours = "Released under the MIT License.\nLicensed under CC BY 4.0."
+    texts = [gpl, f"/*\n * Some words before.\n{bsd}\n */", f"Prose.\n\n{mit}\nMore prose.", apart, neighbours]
+    found = licenses.find_licenses(documents(spark, texts), licenses.train_license_model(spark)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 0, "GPL"), (1, 2, "BSD"), (2, 2, "MIT"), (4, 0, "MIT"), (4, 1, "CC-BY")]
+    assert all(r.overlap == 1 for r in found)
