@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import attention_lm, chat, decontaminate, hamming_search, language, licenses, packing, simhash, token_files, toxicity
+from starloom.llm import attention_lm, chat, decontaminate, hamming_search, jaccard_join, language, licenses, packing, simhash, token_files, toxicity
 from starloom.runtime import new_work_dir
 
 
@@ -93,3 +93,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), _remainder(3) == 1
     found = language.learn_languages(docs, among=~held_out).identify(docs)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest doc_id among those with almost the same three-word shingles."""
+    return jaccard_join.jaccard_groups(_table(spark, folder, "documents"), words=3, percent=90)
