@@ -10,7 +10,6 @@ the one with the least estimated cost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -276,6 +275,14 @@ def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int,
     return dealt.mapInArrow(each, "a long, b long").distinct()
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """(digest, grp): the groups after joining those that `links` (a, b) between digests connect."""
+    a, b = (groups.select(F.col("digest").alias(c), F.col("grp").alias(f"{c}_grp")) for c in ("a", "b"))
+    between = links.join(a, "a").join(b, "b").select(F.col("a_grp").alias("a"), F.col("b_grp").alias("b"))
+    found = connected_components(between)
+    return groups.join(found, F.col("grp") == F.col("node"), "left").select("digest", F.coalesce("component", "grp").alias("grp"))
+
+
 def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, small: int | None = None, block: int = BLOCK) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents in groups linked by sets of shingles that are `percent` % alike.
 
@@ -314,17 +321,9 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, small: in
     stars = long_lists.select(*near_size, "a").join(star, ["shingle", "class"]).select(F.col("middle").alias("a"), F.col("a").alias("b")).where("a != b")
     pairs = kept(met.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(stars).distinct(), "pairs")
     links = links.unionByName(kept(_similar(docs, classes, pairs, words, percent), "links"))
-
-    def grouped() -> DataFrame:
-        names = [classes.select(F.col("digest").alias(c), F.col("first").alias(f"{c}_id")) for c in ("a", "b")]
-        ends = reduce(lambda df, name: df.join(name, name.columns[0]), names, links)
-        found = connected_components(ends.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
-        return classes.join(found, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("component", "first").alias("grp"))
-
-    groups = kept(grouped(), "first-groups")
+    groups = kept(_merged(classes.select("digest", F.col("first").alias("grp")), links), "first-groups")
     rest = _across(long_lists.join(groups.withColumnRenamed("digest", "a"), "a").select("shingle", "n", "a", "counts", "grp"), percent, block)
     rest = kept(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
-        links = links.unionByName(kept(_similar(docs, classes, rest, words, percent), "more-links"))
-        groups = grouped()
+        groups = _merged(groups, kept(_similar(docs, classes, rest, words, percent), "more-links"))
     return sets.join(groups, "digest", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("grp", "doc_id").alias("component_id"))
