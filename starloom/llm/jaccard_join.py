@@ -30,8 +30,8 @@ MOST_SMALL = 40
 CROWD = 8
 #: Rows of a long list that one task holds, and members compared with a text in one task.
 BLOCK, MEMBERS = 1 << 13, 1 << 10
-#: Hash ranges in which each set's shingles are counted.
-RANGES = 32
+#: Hash ranges in which each set's shingles are counted: a few for the inverted lists, more for what meets there.
+RANGES, FINE_RANGES = 32, 256
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -66,8 +66,24 @@ def _spare(n: int, percent: int) -> int:
     return n - -(-n * percent // 100)
 
 
+def _counted(hashes: np.ndarray, size: np.ndarray, ranges: int) -> np.ndarray:
+    """How many shingles each set has in each hash range, modulo 256 like the differences taken later."""
+    place = np.repeat(np.arange(len(size)), size) * ranges + (hashes % np.uint64(ranges)).astype(np.int64)
+    return np.bincount(place, minlength=len(size) * ranges).astype(np.uint8).reshape(-1, ranges)
+
+
+def _packed(counts: np.ndarray) -> pa.Array:
+    ends = np.arange(len(counts) + 1, dtype=np.int32) * counts.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(counts))])
+
+
+def _unpacked(counts: pa.Array, ranges: int) -> np.ndarray:
+    flat = np.frombuffer(counts.buffers()[2] or b"", np.int8)
+    return flat[counts.offset * ranges : (counts.offset + len(counts)) * ranges].reshape(-1, ranges)
+
+
 def _read_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document doc_id, digest, n and, of small sets, the shingles; besides, how many shingles fell into each cell."""
+    """Per document doc_id, digest, n, counts and, of small sets, the shingles; besides, how many fell into each cell."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, np.int64)
@@ -78,14 +94,15 @@ def _read_sets(docs: DataFrame, words: int) -> DataFrame:
                 begins, size = np.r_[0, ends[:-1]], np.diff(np.r_[0, ends])
                 small = [hashes[a : a + n].tobytes() if 0 < n <= MOST_SMALL else None for a, n in zip(begins.tolist(), size.tolist())]
                 ids, none = b.column(0).slice(done, len(ends)), pa.nulls(len(ends), pa.int32())
-                yield pa.RecordBatch.from_arrays([ids, pa.array(_digests(hashes, ends)), pa.array(size), pa.array(small, pa.binary()), none], names)
+                counts = _packed(_counted(hashes, size, FINE_RANGES))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(_digests(hashes, ends)), pa.array(size), counts, pa.array(small, pa.binary()), none], names)
                 done += len(ends)
         cell = np.flatnonzero(cells).astype(np.int32)
-        none = pa.nulls(len(cell), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(cells[cell]), pa.nulls(len(cell), pa.binary()), pa.array(cell)], names)
+        none, empty = pa.nulls(len(cell), pa.int64()), pa.nulls(len(cell), pa.binary())
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(cells[cell]), empty, empty, pa.array(cell)], names)
 
-    names = ["doc_id", "digest", "n", "shingles", "cell"]
-    return docs.mapInArrow(each, "doc_id long, digest long, n long, shingles binary, cell int")
+    names = ["doc_id", "digest", "n", "counts", "shingles", "cell"]
+    return docs.mapInArrow(each, "doc_id long, digest long, n long, counts binary, shingles binary, cell int")
 
 
 def _boundary(small: DataFrame, cells: np.ndarray, percent: int) -> int:
@@ -133,7 +150,7 @@ def _list_entries(docs: DataFrame, words: int, percent: int, least: int, cells:
         for b in batches:
             for hashes, ends in shingle_sets(b.column(0), words):
                 begins, size, digests = np.r_[0, ends[:-1]], np.diff(np.r_[0, ends]), _digests(hashes, ends)
-                ranges = np.bincount(np.repeat(np.arange(len(size)), size) * RANGES + (hashes % np.uint64(RANGES)).astype(np.int64), minlength=len(size) * RANGES)
+                counts = _counted(hashes, size, RANGES)
                 often, chosen, row = cells[hashes >> np.uint64(64 - CELL_BITS)], [], []
                 for i, (a, n, digest) in enumerate(zip(begins.tolist(), size.tolist(), digests.tolist())):
                     if n >= max(least, 1) and digest not in seen:
@@ -145,17 +162,14 @@ def _list_entries(docs: DataFrame, words: int, percent: int, least: int, cells:
                     seen.clear()
                 if chosen:
                     row = np.concatenate(row)
-                    counts = ranges.astype(np.uint8).reshape(-1, RANGES)[row]  # differences hold modulo 256 as well
-                    counts = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(np.arange(0, RANGES * len(row) + 1, RANGES, dtype=np.int32)), pa.py_buffer(counts)])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(size[row]), pa.array(digests[row]), counts], ["shingle", "n", "digest", "counts"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(size[row]), pa.array(digests[row]), _packed(counts[row])], ["shingle", "n", "digest", "counts"])
 
     return docs.select("text").mapInArrow(each, "shingle long, n long, digest long, counts binary")
 
 
-def _entries(b: pa.RecordBatch) -> list[np.ndarray]:
-    counts = b.column(3)
-    flat = np.frombuffer(counts.buffers()[2] or b"", np.int8)[counts.offset * RANGES : (counts.offset + len(counts)) * RANGES]
-    return [*(b.column(i).to_numpy() for i in range(3)), flat.reshape(-1, RANGES), *(c.to_numpy() for c in b.columns[4:])]
+def _entries(b: pa.RecordBatch, ranges: int) -> list[np.ndarray]:
+    """The columns of list entries: shingle, n, digest, counts and any others."""
+    return [*(b.column(i).to_numpy() for i in range(3)), _unpacked(b.column(3), ranges), *(c.to_numpy() for c in b.columns[4:])]
 
 
 def _possible(n: np.ndarray, counts: np.ndarray, m: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
@@ -164,12 +178,12 @@ def _possible(n: np.ndarray, counts: np.ndarray, m: np.ndarray, others: np.ndarr
 
 
 def _meetings(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) from short inverted lists, and the entries of long ones as they are (b null)."""
+    """Pairs (a, b) from short inverted lists, and the entries (shingle, n, a) of long ones as they are."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, long_list = None, None
         for b in batches:
-            new = _entries(b)
+            new = _entries(b, RANGES)
             rows = new if held is None else [np.concatenate(x) for x in zip(held, new)]
             if not len(rows[0]):
                 continue
@@ -194,24 +208,38 @@ def _meetings(entries: DataFrame, percent: int) -> DataFrame:
         size = np.repeat(size, size)
         crowded = (size > CROWD) | (shingle == long_list)
         if crowded.any():
-            yield members([x[crowded] for x in (shingle, n, digest, counts)])
+            yield members([x[crowded] for x in (shingle, n, digest)])
         for step in range(1, CROWD):
             at = np.flatnonzero((shingle[step:] == shingle[:-step]) & ~crowded[step:])
             at = at[_possible(n[at], counts[at], n[at + step], counts[at + step], percent)]
             none = pa.nulls(len(at), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, pa.array(digest[at]), pa.nulls(len(at), pa.binary()), pa.array(digest[at + step])], names)
+            yield pa.RecordBatch.from_arrays([none, none, pa.array(digest[at]), pa.array(digest[at + step])], names)
 
     def members(rows: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(pa.array(x) for x in rows[:3]), pa.array([x.tobytes() for x in rows[3]], pa.binary()), pa.nulls(len(rows[0]), pa.int64())], names)
+        return pa.RecordBatch.from_arrays([*(pa.array(x) for x in rows[:3]), pa.nulls(len(rows[0]), pa.int64())], names)
+
+    names = ["shingle", "n", "a", "b"]
+    return entries.repartition("shingle").sortWithinPartitions("shingle", "n", "digest").mapInArrow(each, "shingle long, n long, a long, b long")
+
+
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The `pairs` (a, b) of digests that the finer counts don't rule out."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            n, m = (b.column(i).to_numpy() for i in (2, 3))
+            keep = _possible(n, _unpacked(b.column(4), FINE_RANGES), m, _unpacked(b.column(5), FINE_RANGES), percent)
+            yield pa.RecordBatch.from_arrays(b.columns[:2], ["a", "b"]).filter(pa.array(keep))
 
-    names = ["shingle", "n", "a", "counts", "b"]
-    return entries.repartition("shingle").sortWithinPartitions("shingle", "n", "digest").mapInArrow(each, "shingle long, n long, a long, counts binary, b long")
+    a, b = (classes.select(F.col("digest").alias(c), F.col("n").alias(f"{c}_n"), F.col("counts").alias(f"{c}_counts")) for c in ("a", "b"))
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "a_n", "b_n", "a_counts", "b_counts").mapInArrow(each, "a long, b long")
 
 
-def _across(entries: DataFrame, percent: int, block: int) -> DataFrame:
-    """(a, b): the possible pairs in long lists whose sets are not yet in one group (columns shingle, n, a, counts, grp)."""
+def _across(entries: DataFrame, classes: DataFrame, percent: int, block: int) -> DataFrame:
+    """(a, b): the possible pairs in long lists (shingle, n, a, grp) whose sets are not yet in one group."""
     lists = entries.groupBy("shingle").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"), F.min("grp").alias("low"), F.max("grp").alias("high"))
-    rows = entries.join(lists.where("low != high").drop("low", "high"), "shingle").withColumn("mine", F.pmod(F.xxhash64("a"), "parts").cast("int"))
+    counts = classes.select(F.col("digest").alias("a"), "counts")
+    rows = entries.join(lists.where("low != high").drop("low", "high"), "shingle").join(counts, "a").withColumn("mine", F.pmod(F.xxhash64("a"), "parts").cast("int"))
     # Each pair of a list's parts is compared in one place.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     place = F.xxhash64("shingle", F.least("mine", "other"), F.greatest("mine", "other"))
@@ -219,7 +247,7 @@ def _across(entries: DataFrame, percent: int, block: int) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for b in batches:
-            new = _entries(b)
+            new = _entries(b, FINE_RANGES)
             rows = new if held is None else [np.concatenate(x) for x in zip(held, new)]
             edges = np.flatnonzero(np.r_[True, rows[0][1:] != rows[0][:-1]][: len(rows[0])]).tolist()
             for lo, hi in zip(edges, edges[1:]):
@@ -305,7 +333,7 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, small: in
     cells = np.zeros(1 << CELL_BITS, np.int64)
     cells[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
     sets = read.where("cell IS NULL")
-    classes = kept(sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")), "classes")
+    classes = kept(sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("n").alias("n"), F.first("counts").alias("counts")), "classes")
     short = sets.where("shingles IS NOT NULL").select("digest", "n", "shingles").dropDuplicates(["digest"])
     short = kept(short, "small")
     if small is None:
@@ -320,9 +348,10 @@ def jaccard_groups(docs: DataFrame, words: int = 3, percent: int = 90, small: in
     star = long_lists.select(*near_size, "a").groupBy("shingle", "class").agg(F.min("a").alias("middle"))
     stars = long_lists.select(*near_size, "a").join(star, ["shingle", "class"]).select(F.col("middle").alias("a"), F.col("a").alias("b")).where("a != b")
     pairs = kept(met.where("b IS NOT NULL").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(stars).distinct(), "pairs")
-    links = links.unionByName(kept(_similar(docs, classes, pairs, words, percent), "links"))
+    likely = kept(_likely(pairs, classes, percent), "likely")
+    links = links.unionByName(kept(_similar(docs, classes, likely, words, percent), "links"))
     groups = kept(_merged(classes.select("digest", F.col("first").alias("grp")), links), "first-groups")
-    rest = _across(long_lists.join(groups.withColumnRenamed("digest", "a"), "a").select("shingle", "n", "a", "counts", "grp"), percent, block)
+    rest = _across(long_lists.join(groups.withColumnRenamed("digest", "a"), "a").select("shingle", "n", "a", "grp"), classes, percent, block)
     rest = kept(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
         groups = _merged(groups, kept(_similar(docs, classes, rest, words, percent), "more-links"))
