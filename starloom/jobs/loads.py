@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import OPEN_END, OPEN_END_2099
 from starloom.jobs.shared import BATCH_WATERMARKS, RUNS, replayed_warehouse, run_seq, sources_for_batch, src
 from starloom.operators.changes import customer_snapshot, product_snapshot
-from starloom.operators.scd2 import CUSTOMER_SPEC, PRODUCT_SPEC, scd2
+from starloom.operators.scd2 import CUSTOMER_SPEC, PRODUCT_SPEC
 from starloom.operators.transforms import current_rows, day_window
+from starloom.plans import dated
 from starloom.plans import dimensions as dims
 from starloom.plans import pipelines as pl
 from starloom.plans.sales import FACT_KEYS, REJECT_COLUMNS, rejected_condition, stage_sales
 from starloom.plans.warehouse import Warehouse
-from starloom.runtime import checkpointed, concurrently, new_work_dir
+from starloom.runtime import concurrently, new_work_dir
 
 
 _ADDED = ("product_quantity AS added_quantity", "line_total AS added_line_total")
@@ -229,7 +230,8 @@ def versioned_dimension(
 ) -> tuple[DataFrame, DataFrame]:
     """A dimension after its first `runs` change batches, and what each run found new, deleted or changed.
 
-    dimension: `product` or `customer`. Reads the dimension's own extracts only.
+    dimension: `product` or `customer`. Reads the dimension's own extracts only. Every run writes the dimension anew and
+    commits it last, so a stopped run leaves the previous one in place.
     """
     if dimension == "product":
         spec, products, feed = PRODUCT_SPEC, src(spark, source_dir, "src_product"), src(spark, source_dir, "product_changes")
@@ -240,14 +242,14 @@ def versioned_dimension(
         customers, persons = src(spark, source_dir, "src_customer"), src(spark, source_dir, "src_person")
         dim = dims.customer_dimension(dims.extract_individuals(customers, persons))
         snapshots = [dims.customer_snapshot_for_dimension(customer_snapshot(customers, persons, feed, b)) for b, _ in RUNS[:runs]]
-    dim, classes = checkpointed(dim), None
-    for run, ((batch, _), snapshot) in enumerate(zip(RUNS, snapshots), start=1):
-        result = scd2(dim, snapshot, spec, BATCH_WATERMARKS[batch], history)
-        dim = checkpointed(result.dimension)
-        found = checkpointed(result.classes.withColumn("run", F.lit(run)))
-        classes = found if classes is None else classes.unionByName(found)
-        result.release()
-    return dim, classes
+    table, changes = (pl.D_PRODUCT, pl.PRODUCT_CHANGES) if dimension == "product" else (pl.D_CUSTOMER, pl.CUSTOMER_CHANGES)
+    wh = Warehouse(spark, new_work_dir(spark, f"{dimension}-dimension"))
+    run = wh.begin("dimension")
+    run.replace(table, dim)
+    run.commit(None)
+    for (batch, _), snapshot in zip(RUNS, snapshots):
+        pl.version_dimension(wh, table, changes, snapshot, spec, BATCH_WATERMARKS[batch], history)
+    return wh.table(table), wh.table(changes)
 
 
 def product_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,3 +287,38 @@ def customer_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per incremental run, the private buyers it found new, deleted or changed."""
     classes = versioned_dimension(spark, source_dir, "customer")[1]
     return classes.select("run", F.col("individual_customer_id").alias("customer_id"), "change_class")
+
+
+def _dated_history(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    """The history of `product` or `customer` by change time, written after each change batch."""
+    feed = src(spark, source_dir, f"{kind}_changes")
+    root = new_work_dir(spark, f"{kind}-history")
+    for batch, _ in RUNS:
+        changes = feed.where(F.col("batch_id") == batch)
+        if kind == "product":
+            start, changes = dated.product_events(src(spark, source_dir, "src_product"), changes)
+        else:
+            start, changes = dated.buyer_events(src(spark, source_dir, "src_customer"), src(spark, source_dir, "src_person"), changes)
+        dated.apply_changes_by_time(spark, root, start, changes, f"{kind}_id")
+    return dated.history(Warehouse(spark, root), f"{kind}_id")
+
+
+def product_history_by_change_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every name and price a product had, from and to the moment it was changed, late changes included."""
+    return _dated_history(spark, source_dir, "product")
+
+
+def customer_history_by_change_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every name under which an account was a private buyer, from and to the moment it was changed."""
+    return _dated_history(spark, source_dir, "customer")
+
+
+def sales_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Online sales booked on the buyer and product versions that were valid when each order was placed."""
+    buyers, products = concurrently(
+        lambda: customer_history_by_change_time(spark, source_dir), lambda: product_history_by_change_time(spark, source_dir)
+    )
+    root = new_work_dir(spark, "sales-at-order-time")
+    orders, lines = src(spark, source_dir, "src_order_header"), src(spark, source_dir, "src_order_detail")
+    dated.load_sales_at_order_time(spark, root, orders, lines, buyers, products, RUNS[-1][1])
+    return Warehouse(spark, root).table(dated.DATED_FACT).drop("month")

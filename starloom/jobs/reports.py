@@ -18,6 +18,7 @@ from starloom.operators.transforms import day_window, filter_online
 from starloom.plans import pipelines as pl
 
 TOP_BUYERS = 10
+TOP_PARTNERS = 10
 BUYERS_START = dt.date(2011, 1, 1)
 BUYERS_END = dt.date(2014, 6, 30)
 
@@ -170,8 +171,8 @@ def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def products_bought_together(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    """For each product, the `k` others that share most online orders with it; ties by smaller product id."""
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the ten others that share most online orders with it; ties by smaller product id."""
     orders = filter_online(src(spark, source_dir, "src_order_header")).select("sales_order_id")
     catalogue = src(spark, source_dir, "src_product").select("product_id")
     lines = src(spark, source_dir, "src_order_detail").select("sales_order_id", "product_id")
@@ -182,4 +183,4 @@ def products_bought_together(spark: SparkSession, source_dir: str, k: int = 10)
     counts = pairs.groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders"))
     both = counts.unionByName(counts.select(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id"), "orders"))
     ranked = Window.partitionBy("product_id").orderBy(F.desc("orders"), "other_product_id")
-    return both.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("product_id", "rank", "other_product_id", "orders")
+    return both.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= TOP_PARTNERS).select("product_id", "rank", "other_product_id", "orders")

@@ -230,6 +230,32 @@ def initial_load(
     return LoadResult(wh, run.seq)
 
 
+def version_dimension(
+    wh: Warehouse,
+    table: str,
+    classes_table: str,
+    snapshot: DataFrame,
+    spec: DimensionSpec,
+    watermark: dt.date | str,
+    history: str = "current",
+    progress: Progress | None = None,
+) -> LoadResult:
+    """One type-2 run on a stored dimension alone; `classes_table` gets what the run found new, deleted or changed.
+
+    Until the run commits, readers and a rerun after a crash see the previous dimension whole.
+    """
+    run = wh.begin("versions")
+    run.on_write = progress
+    result = scd2(run.table(table), snapshot, spec, watermark, history)
+    try:
+        run.replace(table, result.dimension, sort_by=(spec.surrogate_key,))
+        run.append(classes_table, result.classes.withColumn("run", F.lit(run.seq)))
+    finally:
+        result.release()
+    run.commit(wh.watermark())
+    return LoadResult(wh, run.seq)
+
+
 def incremental_load(
     spark: SparkSession,
     root: str,

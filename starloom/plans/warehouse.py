@@ -193,12 +193,12 @@ class Run:
         self.on_write: Callable[[str], None] | None = None
         self._written: dict[str, int] = {}
 
-    def _write(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = ()) -> str:
+    def _write(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()) -> str:
         count = self._written.get(name, 0)
         self._written[name] = count + 1
         path = f"{self.folder}/{name}" if count == 0 else f"{self.folder}/{name}.{count}"
         writer = df.sortWithinPartitions(*sort_by) if sort_by else df
-        writer.write.mode("errorifexists").parquet(path)
+        writer.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         if self.on_write is not None:
             self.on_write(name)
         return path
@@ -209,12 +209,15 @@ class Run:
         self.tables[name] = {"schema": json.loads(df.schema.json()), "parts": [{"run": self.seq, "path": path}]}
         return self.wh.spark.read.schema(df.schema).parquet(path)
 
-    def append(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = (), run: int | None = None) -> DataFrame:
+    def append(
+        self, name: str, df: DataFrame, sort_by: tuple[str, ...] = (), run: int | None = None, partition_by: tuple[str, ...] = ()
+    ) -> DataFrame:
         """Add the rows of `df` to table `name` (created when missing); returns the rows written.
 
-        The rows count as written by this run, or by the earlier `run` that they complete.
+        The rows count as written by this run, or by the earlier `run` that they complete. With `partition_by`, the
+        last columns of `df`, rows are written in folders by these columns, and readers skip those they don't need.
         """
-        path = self._write(name, df, sort_by)
+        path = self._write(name, df, sort_by, partition_by)
         entry = self.tables.get(name)
         parts = list(entry["parts"]) if entry else []
         parts.append({"run": self.seq if run is None else run, "path": path})
