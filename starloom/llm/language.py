@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.textcols import mixed
+
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 #: Characters of text, and different letter runs, that a task turns into vectors at a time.
@@ -28,36 +30,38 @@ def _letters() -> np.ndarray:
     return np.array([chr(i).isalpha() for i in range(0x30000)])
 
 
-@cache
-def _vectors() -> np.ndarray:
-    """A vector for each of 256 letter classes (a code point's low byte); class 0 stands for what parts words."""
-    return np.random.default_rng(20_011).choice(np.array([-1, 1], np.int8), (256, DIMENSIONS))
+def _vectors(points: np.ndarray) -> np.ndarray:
+    """The vector of each code point, drawn from a hash of it; code point 0 stands for what parts words."""
+    words = mixed(points.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS) + np.arange(1, DIMENSIONS // 64 + 1, dtype=np.uint64))
+    bits = np.unpackbits(words.astype("<u8").view(np.uint8), axis=1, bitorder="little")
+    return 2 * bits.astype(np.int8) - 1
 
 
 def _text_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(sum of letter-run vectors of each text, number of letters)."""
-    points = [np.frombuffer(t.lower().encode("utf-32-le", "surrogatepass"), "<u4") for t in texts]
-    of = np.repeat(np.arange(len(texts)), [len(p) + 2 for p in points])
+    texts_points = [np.frombuffer(t.lower().encode("utf-32-le", "surrogatepass"), "<u4") for t in texts]
+    of = np.repeat(np.arange(len(texts)), [len(p) + 2 for p in texts_points])
     zero = np.zeros(1, "<u4")
-    flat = np.concatenate([x for p in points for x in (zero, p, zero)]) if texts else zero[:0]
+    flat = np.concatenate([x for p in texts_points for x in (zero, p, zero)]) if texts else zero[:0]
     letter = _letters()[np.minimum(flat, 0x2FFFF)]
     letters = np.bincount(of[letter], minlength=len(texts))
     kept = letter | (np.diff(of, prepend=-1) != 0)  # letters, a gap before each text
     kept[1:] |= letter[:-1]  # and one after each word
-    of, symbol = of[kept], np.where(letter, flat & 255, 0)[kept].astype(np.int64)
+    points, symbol = np.unique(np.where(letter, flat, 0)[kept], return_inverse=True)
+    of, size = of[kept], len(points)
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     if len(of) < 3:
         return out, letters
     same = of[2:] == of[:-2]
-    runs, counts = np.unique((of[2:] << 24 | symbol[:-2] << 16 | symbol[1:-1] << 8 | symbol[2:])[same], return_counts=True)
-    kinds, column = np.unique(runs & 0xFFFFFF, return_inverse=True)
-    row, v = runs >> 24, _vectors()
+    runs, counts = np.unique((((of[2:] * size + symbol[:-2]) * size + symbol[1:-1]) * size + symbol[2:])[same], return_counts=True)
+    kinds, column = np.unique(runs % size**3, return_inverse=True)
+    row, v = runs // size**3, _vectors(points)
     rotated, twice = np.roll(v, 1, axis=1), np.roll(v, 2, axis=1)
     for lo in range(0, len(kinds), _RUNS):
         k, here = kinds[lo : lo + _RUNS], (column >= lo) & (column < lo + _RUNS)
         table = np.zeros((len(texts), len(k)), np.float32)
         table[row[here], column[here] - lo] = counts[here]
-        out += table @ (twice[k >> 16] * rotated[k >> 8 & 255] * v[k & 255]).astype(np.float32)
+        out += table @ (twice[k // size**2] * rotated[k // size % size] * v[k % size]).astype(np.float32)
     return out, letters
 
 
@@ -112,11 +116,12 @@ def without_letters(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(each, "doc_id long, text string")
 
 
-def learn_languages(docs: DataFrame, among: Column | None = None, per_language: int = 1500) -> LanguageProfiles:
+def learn_languages(docs: DataFrame, among: Column | None = None, per_language: int = 1000) -> LanguageProfiles:
     """Profiles of the languages that `docs` names in `lang`.
 
     among: condition on doc_id that sample texts must meet. per_language: texts taken of each language, chosen by a
-    hash of doc_id; every text has the same weight. Rows with a null lang or text teach nothing.
+    hash of doc_id; every text has the same weight. Up to 1,000, Spark picks them before it shuffles, however many
+    documents a language has. Rows with a null lang or text teach nothing.
     """
     known = docs.where("lang is not null and text is not null and doc_id is not null")
     known = known.where(among) if among is not None else known
