@@ -62,8 +62,8 @@ def best_fit(counts: dict[int, int], capacity: int) -> tuple[int, list[Placement
 class _Completion:
     """Bin completion: sequences are filled one kind at a time, each around the longest item left."""
 
-    def __init__(self, counts: dict[int, int], capacity: int, width: int):
-        self.counts, self.capacity, self.width = dict(counts), capacity, width
+    def __init__(self, counts: dict[int, int], capacity: int):
+        self.counts, self.capacity = dict(counts), capacity
         self.lengths = sorted(counts)
 
     def take(self, filling: Counter, times: int) -> None:
@@ -75,52 +75,68 @@ class _Completion:
             elif not before and self.counts[length]:
                 insort(self.lengths, length)
 
-    def fillings(self) -> list[tuple[int, Counter]]:
-        """(waste, filling) around the longest item, least waste first; those that a larger item would improve are left out."""
+    def fillings(self) -> Iterator[tuple[int, Counter, int]]:
+        """(waste, filling, times) for every undominated filling around the longest item, least waste first.
+
+        Left out are fillings that could take one more item, or a longer one in place of another. Each is offered for as
+        many sequences as the items allow, then for fewer.
+        """
         longest = self.lengths[-1]
-        found: dict[tuple, tuple[int, Counter]] = {}
-
-        def fill(free: int, top: int, chosen: Counter, depth: int) -> None:
-            options = 0
-            for i in range(bisect_right(self.lengths, min(free, top)) - 1, -1, -1):
-                length = self.lengths[i]
-                spare = self.counts[length] - chosen[length]
-                if spare > 0:
-                    options += 1
-                    n = 1 if depth < 2 else min(spare, free // length)
-                    fill(free - n * length, length, chosen + Counter({length: n}), depth + 1)
-                    if options >= (self.width if depth < 2 else 1):
-                        break
-            if not options:
-                found[tuple(sorted(chosen.items()))] = (free, chosen)
-
-        fill(self.capacity - longest, longest, Counter({longest: 1}), 0)
-        return sorted((x for x in found.values() if not self.improvable(*x)), key=lambda x: (x[0], len(x[1])))
-
-    def improvable(self, waste: int, filling: Counter) -> bool:
-        for length in filling:
-            at = bisect_right(self.lengths, length)
-            if length != self.lengths[-1] and waste and at < len(self.lengths):
-                other = self.lengths[at]
-                if other - length <= waste and self.counts[other] > filling[other]:
-                    return True
-        return False
-
-
-def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = 20_000, width: int = 4) -> tuple[int, list[Placement]]:
+        spare = [(k, self.counts[k] - (k == longest)) for k in self.lengths]
+        lengths, free, counts = self.lengths.copy(), self.capacity - longest, self.counts.copy()
+        sums = [1]  # bit s of sums[i]: some of the first i lengths add up to s
+        for length, n in spare:
+            bits, step = sums[-1], 1
+            n = min(n, free // length)
+            while n:
+                bits |= bits << min(step, n) * length
+                n, step = n - min(step, n), 2 * step
+            sums.append(bits & (1 << free + 1) - 1)
+
+        def exactly(rest: int, top: int) -> Iterator[Counter]:
+            """Choices from the first `top` lengths that add up to `rest`, long items first."""
+            if not rest:
+                yield Counter()
+                return
+            for i in range(min(top, bisect_right(lengths, rest)) - 1, -1, -1):
+                length, n = spare[i]
+                for k in range(min(n, rest // length), 0, -1):
+                    if sums[i] >> rest - k * length & 1:
+                        for others in exactly(rest - k * length, i):
+                            others[length] = k
+                            yield others
+                if not sums[i] >> rest & 1:
+                    return
+
+        def dominated(waste: int, filling: Counter) -> bool:
+            if any(counts[k] > filling[k] for k in lengths[: bisect_right(lengths, waste)]):
+                return True
+            larger = (k for length in filling if length != longest for k in lengths[bisect_right(lengths, length) : bisect_right(lengths, length + waste)])
+            return any(counts[k] > filling[k] for k in larger)
+
+        for total in range(free, -1, -1):
+            if sums[-1] >> total & 1:
+                for filling in exactly(total, len(lengths)):
+                    filling[longest] += 1
+                    if not dominated(free - total, filling):
+                        for times in range(min(counts[k] // n for k, n in filling.items()), 0, -1):
+                            yield free - total, filling, times
+
+
+def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = 20_000) -> tuple[int, list[Placement]]:
     """(sequences, placements) for `counts` items of each length, in as few sequences as found.
 
     Starts from the best-fit packing. Unless that meets the lower bound (all items end to end), a branch-and-bound
     search fills sequences around the longest item left and gives a branch up once its waste rules out a better
-    packing. It visits `nodes` fillings at most; the best packing so far is kept, so the bound costs at most quality.
+    packing. Without a limit it finds the fewest. It ends after `nodes` fillings and keeps the best packing so far.
     """
     counts = {k: n for k, n in counts.items() if n}
     total = sum(k * n for k, n in counts.items())
     fewest = max(math.ceil(total / capacity), sum(n for k, n in counts.items() if 2 * k > capacity))
     best, plan = best_fit(counts, capacity)
-    state, path, stack, waste = _Completion(counts, capacity, width), [], [], 0
+    state, path, stack, waste = _Completion(counts, capacity), [], [], 0
     if best > fewest:
-        stack.append(iter(state.fillings()))
+        stack.append(state.fillings())
     while stack and nodes and best > fewest:
         step = next(stack[-1], None)
         if step is None:
@@ -131,15 +147,14 @@ def plan_sequences(counts: dict[int, int], capacity: int, nodes: int = 20_000, w
                 waste -= lost
             continue
         nodes -= 1
-        lost, filling = step
-        times = min(state.counts[k] // n for k, n in filling.items())
+        lost, filling, times = step
         if waste + lost * times > (best - 1) * capacity - total:
             continue
         state.take(filling, times)
         path.append((filling, times, lost * times))
         waste += lost * times
         if state.lengths:
-            stack.append(iter(state.fillings()))
+            stack.append(state.fillings())
             continue
         best, plan = _placed([(f, t) for f, t, _ in path], capacity)
         stack.append(iter(()))  # back to the last choice

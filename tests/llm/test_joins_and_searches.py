@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starloom.llm import jaccard_join, language, spelling
+from starloom.llm import jaccard_join, language, packing, spelling
 from starloom.llm.hard_negatives import hard_negatives
 
 DOCS = "doc_id long, text string, shingle long, n long"  # the last two clash with names used inside
@@ -100,3 +100,34 @@ def test_letters_of_different_scripts_are_not_alike():
     sums, letters = language._text_vectors([greek, hangul, "Ā ā", "123"])
     assert abs(sums[0] @ sums[1]) < 0.2 * np.linalg.norm(sums[0]) * np.linalg.norm(sums[1])
     assert letters.tolist() == [17, 17, 2, 0]
+
+
+def fewest_sequences(items, capacity):
+    """The true minimum, by trying every sequence for every item."""
+    best = len(items)
+
+    def place(i, free):
+        nonlocal best
+        if len(free) >= best:
+            return
+        if i == len(items):
+            best = len(free)
+            return
+        for j in {f: j for j, f in enumerate(free) if f >= items[i]}.values():
+            place(i + 1, [f - items[i] * (k == j) for k, f in enumerate(free)])
+        place(i + 1, [*free, capacity - items[i]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_finds_the_fewest_sequences():
+    assert packing.plan_sequences(Counter([60, 39, 38, 37, 36, 27, 23, 21, 19]), 100)[0] == 3
+    rng, better = random.Random(4), 0
+    for _ in range(300):
+        capacity = rng.randrange(12, 60)
+        items = sorted((rng.randint(2, capacity * 3 // 4) for _ in range(rng.randint(1, 10))), reverse=True)
+        used, _ = packing.plan_sequences(Counter(items), capacity)
+        assert used == fewest_sequences(items, capacity), (items, capacity)
+        better += used < packing.best_fit(Counter(items), capacity)[0]
+    assert better
