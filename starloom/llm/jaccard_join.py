@@ -30,6 +30,8 @@ MOST_SMALL = 40
 CROWD = 8
 #: Rows of a long list that one task holds, and members compared with a text in one task.
 BLOCK, MEMBERS = 1 << 13, 1 << 10
+#: Bits that mark the documents whose texts are compared.
+ID_BITS = 25
 #: Hash ranges in which each set's shingles are counted: a few for the inverted lists, more for what meets there.
 RANGES, FINE_RANGES = 32, 256
 
@@ -269,6 +271,15 @@ def _across(entries: DataFrame, classes: DataFrame, percent: int, block: int) ->
     return dealt.mapInArrow(each, "a long, b long").distinct()
 
 
+def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """`docs` without most of those whose doc_id is not in `ids`, told by one bit for each hash: 4 MB at any size."""
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS)) + 1
+    marked = ids.select(F.bitmap_bucket_number(cell).alias("bucket"), F.bitmap_bit_position(cell).alias("bit"))
+    maps = F.broadcast(marked.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    looked_up = docs.withColumn("bucket", F.bitmap_bucket_number(cell)).withColumn("bit", F.bitmap_bit_position(cell)).join(maps, "bucket")
+    return looked_up.where("int(conv(hex(substring(bits, int(bit div 8) + 1, 1)), 16, 10)) & shiftleft(1, int(bit % 8)) != 0").select(*docs.columns)
+
+
 def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the `pairs` (a, b) of digests whose sets are similar, by the documents' texts.
 
@@ -279,8 +290,9 @@ def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int,
     first = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("digest"))
     wanted = first.unionByName(second).join(classes.select("digest", F.col("first").alias("doc_id")), "digest")
     folder = new_work_dir(docs.sparkSession, "compared-sets")
-    wanted.write.parquet(folder)  # its size is then known, and the texts stay where they are if it is small
-    rows = docs.join(docs.sparkSession.read.parquet(folder), "doc_id").select("a", "part", (F.col("digest") != F.col("a")).alias("later"), "digest", "text")
+    wanted.write.parquet(folder)
+    wanted = docs.sparkSession.read.parquet(folder)
+    rows = _among(docs, wanted).join(wanted, "doc_id").select("a", "part", (F.col("digest") != F.col("a")).alias("later"), "digest", "text")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, size = None, np.zeros(0, np.uint64), 0
