@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.jobs.audits import EXACT_BELOW, approx_distinct
-from starloom.jobs.shared import replayed_warehouse, src
+from starloom.jobs.shared import RUNS, replayed_warehouse, src
 from starloom.operators.transforms import day_window, filter_online
 from starloom.plans import pipelines as pl
+from starloom.plans.quantiles import add_sales, sales_quantiles
+from starloom.runtime import new_work_dir
 
 TOP_BUYERS = 10
 TOP_PARTNERS = 10
@@ -184,3 +186,15 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     both = counts.unionByName(counts.select(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id"), "orders"))
     ranked = Window.partitionBy("product_id").orderBy(F.desc("orders"), "other_product_id")
     return both.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= TOP_PARTNERS).select("product_id", "rank", "other_product_id", "orders")
+
+
+def price_and_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical and high prices of each product, and values of the orders it is in, by month and year.
+
+    The sales are summarised load window by load window, as the loads bring them.
+    """
+    orders = day_window(src(spark, source_dir, "src_order_header"), "order_date", after=BUYERS_START - dt.timedelta(days=1))
+    lines, root = src(spark, source_dir, "src_order_detail"), new_work_dir(spark, "quantiles")
+    for through in (pl.INITIAL_WATERMARK, *(day for _, day in RUNS)):
+        summary = add_sales(spark, root, orders, lines, through)
+    return sales_quantiles(summary)
