@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starloom.llm import attention_lm, chat, components, decontaminate, encode, hamming_search, language, licenses, packing, simhash, token_files, toxicity
+from starloom.llm import attention_lm, chat, decontaminate, encode, hamming_search, language, licenses, packing, simhash, token_files, toxicity
+from starloom.operators import components
 from starloom.runtime import new_work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
