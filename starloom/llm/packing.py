@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,7 @@ class _Completion:
     def __init__(self, counts: dict[int, int], capacity: int):
         self.counts, self.capacity = dict(counts), capacity
         self.lengths = sorted(counts)
+        self.reachable: tuple[object, list[int]] = (None, [])  # the sums of the filling in hand, and whose they are
 
     def take(self, filling: Counter, times: int) -> None:
         for length, n in filling.items():
@@ -75,23 +76,38 @@ class _Completion:
             elif not before and self.counts[length]:
                 insort(self.lengths, length)
 
+    def _sums(self, spare: Callable[[int], int], free: int) -> list[int]:
+        """Bit s of the i-th number: some of the first i lengths add up to s, at most `free`."""
+        sums, within = [1], (1 << free + 1) - 1
+        for length in self.lengths:
+            bits, step = sums[-1], 1
+            n = min(spare(length), free // length)
+            while n:
+                bits |= bits << min(step, n) * length
+                n, step = n - min(step, n), 2 * step
+            sums.append(bits & within)
+        return sums
+
     def fillings(self) -> Iterator[tuple[int, Counter, int]]:
         """(waste, filling, times) for every undominated filling around the longest item, least waste first.
 
         Left out are fillings that could take one more item, or a longer one in place of another. Each is offered for as
         many sequences as the items allow, then for fewer.
+
+        Whoever takes a filling must give it back before asking for the next one: a search holds thousands of these
+        iterators, so they read the items left from the shared counts instead of keeping copies.
         """
-        longest = self.lengths[-1]
-        spare = [(k, self.counts[k] - (k == longest)) for k in self.lengths]
-        lengths, free, counts = self.lengths.copy(), self.capacity - longest, self.counts.copy()
-        sums = [1]  # bit s of sums[i]: some of the first i lengths add up to s
-        for length, n in spare:
-            bits, step = sums[-1], 1
-            n = min(n, free // length)
-            while n:
-                bits |= bits << min(step, n) * length
-                n, step = n - min(step, n), 2 * step
-            sums.append(bits & (1 << free + 1) - 1)
+        longest, lengths, counts, me = self.lengths[-1], self.lengths, self.counts, object()
+        free = self.capacity - longest
+
+        def spare(length: int) -> int:
+            return counts[length] - (length == longest)
+
+        def adds_up(top: int, rest: int) -> int:
+            """Whether some of the first `top` lengths add up to `rest`."""
+            if self.reachable[0] is not me:
+                self.reachable = me, self._sums(spare, free)
+            return self.reachable[1][top] >> rest & 1
 
         def exactly(rest: int, top: int) -> Iterator[Counter]:
             """Choices from the first `top` lengths that add up to `rest`, long items first."""
@@ -99,13 +115,13 @@ class _Completion:
                 yield Counter()
                 return
             for i in range(min(top, bisect_right(lengths, rest)) - 1, -1, -1):
-                length, n = spare[i]
-                for k in range(min(n, rest // length), 0, -1):
-                    if sums[i] >> rest - k * length & 1:
+                length = lengths[i]
+                for k in range(min(spare(length), rest // length), 0, -1):
+                    if adds_up(i, rest - k * length):
                         for others in exactly(rest - k * length, i):
                             others[length] = k
                             yield others
-                if not sums[i] >> rest & 1:
+                if not adds_up(i, rest):
                     return
 
         def dominated(waste: int, filling: Counter) -> bool:
@@ -115,7 +131,7 @@ class _Completion:
             return any(counts[k] > filling[k] for k in larger)
 
         for total in range(free, -1, -1):
-            if sums[-1] >> total & 1:
+            if adds_up(len(lengths), total):
                 for filling in exactly(total, len(lengths)):
                     filling[longest] += 1
                     if not dominated(free - total, filling):
