@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import OPEN_END, OPEN_END_2099
 from starloom.jobs.shared import BATCH_WATERMARKS, RUNS, replayed_warehouse, run_seq, sources_for_batch, src
 from starloom.operators.changes import customer_snapshot, product_snapshot
+from starloom.operators.differences import differences
 from starloom.operators.scd2 import CUSTOMER_SPEC, PRODUCT_SPEC
 from starloom.operators.transforms import current_rows, day_window
 from starloom.plans import dated
@@ -22,7 +23,7 @@ from starloom.plans import dimensions as dims
 from starloom.plans import pipelines as pl
 from starloom.plans.sales import FACT_KEYS, REJECT_COLUMNS, rejected_condition, stage_sales
 from starloom.plans.warehouse import Warehouse
-from starloom.runtime import concurrently, new_work_dir
+from starloom.runtime import checkpointed, concurrently, new_work_dir
 
 
 _ADDED = ("product_quantity AS added_quantity", "line_total AS added_line_total")
@@ -187,6 +188,30 @@ def late_order_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table(pl.LATE_SALES).selectExpr(*FACT_KEYS, *_ADDED).join(wh.table(pl.FACT), list(FACT_KEYS))
 
 
+def sales_by_source_ids(wh: Warehouse) -> DataFrame:
+    """The fact by day, customer_id and product_id, all versions of a buyer or product together."""
+    calendar = F.broadcast(wh.table(pl.D_DATE).select("date_key", "date_sql"))
+    buyers = wh.table(pl.D_CUSTOMER).select("individual_customer_key", F.col("individual_customer_id").alias("customer_id"))
+    products = wh.table(pl.D_PRODUCT).select("product_key", "product_id")
+    sales = wh.table(pl.FACT).join(calendar, "date_key").join(products, "product_key").join(buyers, "individual_customer_key")
+    return sales.groupBy("date_sql", "customer_id", "product_id").agg(
+        F.sum(F.col("product_quantity").cast("long")).alias("quantity"), F.sum("line_total").cast("decimal(38,6)").alias("line_total")
+    )
+
+
+def reload_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales that a full reload from the present sources would add, remove or change.
+
+    The reload is written to a warehouse of its own; the loaded one, which lacks orders that arrived late, stays as it is.
+    """
+    kept, root = punctual_warehouse(spark, source_dir), new_work_dir(spark, "reload-preview")
+    last, through = RUNS[-1]
+    pl.initial_load(spark, root, sources_for_batch(spark, source_dir, last), watermark=through)
+    facts = [checkpointed(sales_by_source_ids(wh)) for wh in (kept, Warehouse(spark, root))]
+    found = differences(*facts, ["date_sql", "customer_id", "product_id"], ["quantity", "line_total"], part="date_sql")
+    return found.withColumnsRenamed({"new_quantity": "reloaded_quantity", "new_line_total": "reloaded_line_total"})
+
+
 def history_reload_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension after a history reload replaced an earlier one: keys from 1, open until 2099-12-31."""
     products = src(spark, source_dir, "src_product")
