@@ -10,7 +10,7 @@ Two modes are offered:
 * ``history="current"`` compares the snapshot with the open versions only. One full outer join of open versions and
   snapshot classifies everything, NULL-safely; a member that was deleted and returns gets a new version, and a value
   that is changed back is versioned again.
-* ``history="all"`` compares with every version, as the original scripts did: a snapshot row equal to any earlier
+* ``history="all"`` compares with every version: a snapshot row equal to any earlier
   version counts as unchanged, a returning member stays closed, and closing rewrites the end of every version of a
   member, closed ones included.
 
@@ -164,7 +164,7 @@ def scd2_all_history(
     open_end: dt.datetime = OPEN_END,
     collation: str | None = None,
 ) -> Scd2Result:
-    """One run against every version, as the original scripts behave (see the module notes)."""
+    """One run against every version (see the module notes)."""
     closes, opens = _bounds(watermark)
     nk, sk = spec.natural_key, spec.surrogate_key
     dim = dim.select(*spec.columns)
@@ -220,7 +220,7 @@ def scd2(
 
 # -- The same run, step by step ------------------------------------------------------------------------------------
 #
-# The four steps the original scripts ran one after another. Composed in this order they give exactly the fused run
+# The four steps of a run, one after another. Composed in this order they give exactly the fused run
 # above (the tests check it); they are kept for callers that need one step alone, e.g. only expiring deleted members.
 
 
