@@ -1,14 +1,14 @@
 """Log probabilities of texts under a small causal self-attention model, beside those of plain word counts.
 
 The model predicts each subword id from the ones before it. It is written in numpy: one attention layer over windows
-of `WINDOW` ids. Neighbouring windows overlap, so that each id is scored once and, beyond the start of its text, with
+of `WINDOW` ids, a hidden layer, and outputs in two steps, first the class of the next id, then the id in its class.
+Neighbouring windows overlap, so that each id is scored once and, beyond the start of its text, with
 at least `CONTEXT` ids before it. Training starts with a bounded sample and goes on with all documents where they are:
 every task improves the model on its own part of them, and the results are averaged.
 """
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,8 +27,11 @@ WINDOW, CONTEXT = 64, 16
 BATCH, STEP = 16, 64
 #: Ids that a task trains on at a time.
 _PASS = 1 << 18
-#: Frequent ids have a vector and an output of their own; the others share one each by band of frequency.
-INPUTS, SINGLE, BANDS, WIDTH = 4096, 224, 32, 16
+#: Classes of one frequent id each, and bands of like frequency that hold the others.
+SINGLE, BANDS = 32, 32
+#: Ids with vectors of their own, as input and as member of a band; the rarer ones share the last.
+ROWS = 4096
+WIDTH, HIDDEN = 16, 48
 #: Most words whose counts go to every task; the counts of rarer words are joined.
 COMMON_WORDS = 1 << 20
 _END_WORD = 1  # takes the place of a word's hash
@@ -38,11 +41,19 @@ Weights = dict[str, np.ndarray]
 
 @dataclass
 class Vocabulary:
-    """For each id: its input row, its output class and its log probability within the class."""
+    """For each id: its row, its class and its log probability among the ids that share both.
+
+    first, stop: the rows of each class. class_share, row_share: log frequency of each class, and of each row in its
+    class, with which training begins.
+    """
 
     row: np.ndarray
     kind: np.ndarray
     inner: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+    class_share: np.ndarray
+    row_share: np.ndarray
 
     @classmethod
     def of(cls, counts: np.ndarray) -> Vocabulary:
@@ -53,74 +64,127 @@ class Vocabulary:
         mass = counts[order] + 0.5
         below = np.cumsum(mass[SINGLE:]) / max(mass[SINGLE:].sum(), 1e-9)
         kinds = np.r_[np.arange(min(SINGLE, len(counts))), SINGLE + np.minimum((below * BANDS).astype(int), BANDS - 1)]
-        totals = np.bincount(kinds, mass, SINGLE + BANDS)
-        return cls(np.minimum(rank, INPUTS - 1), kinds[rank], np.log(mass / totals[kinds])[rank])
+        kinds = np.unique(kinds, return_inverse=True)[1]  # a very frequent id can leave a band empty
+        rows = np.minimum(np.arange(len(counts)), ROWS - 1)
+        first, last = (np.searchsorted(kinds, np.arange(kinds[-1] + 1), side) for side in ("left", "right"))
+        totals, shared = np.bincount(kinds, mass), np.unique(kinds * ROWS + rows, return_inverse=True)[1]
+        together = np.bincount(shared, mass)[shared]
+        row_share = np.zeros(ROWS, np.float32)
+        row_share[rows] = np.log(together / totals[kinds])
+        return cls(rows[rank], kinds[rank], np.log(mass / together)[rank], rows[first], rows[last - 1] + 1, np.log(totals / totals.sum()).astype(np.float32), row_share)
 
 
-def _new_weights(seed: int = 7) -> Weights:
+def _new_weights(vocabulary: Vocabulary, seed: int = 7) -> Weights:
     rng = np.random.default_rng(seed)
-    shapes = {"ids": (INPUTS + 1, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, SINGLE + BANDS)}
-    weights = {k: (rng.standard_normal(s) * (0.5 if k == "ids" else 0.25)).astype(np.float32) for k, s in shapes.items()}
-    return weights | {"bias": np.zeros(SINGLE + BANDS, np.float32)}
+    shapes = {
+        "ids": (ROWS + 1, WIDTH, 0.5), "before": (ROWS + 1, WIDTH, 0.5), "places": (WINDOW, WIDTH, 0.1), "mixing": (WIDTH, 3 * WIDTH, 0.25),
+        "up": (WIDTH, HIDDEN, 0.25), "classes": (WIDTH + HIDDEN, len(vocabulary.first), 0.05), "members": (ROWS, WIDTH + HIDDEN, 0.05),
+    }
+    weights = {k: (rng.standard_normal((n, m)) * scale).astype(np.float32) for k, (n, m, scale) in shapes.items()}
+    return weights | {"lift": np.zeros(HIDDEN, np.float32), "class_bias": vocabulary.class_share.copy(), "member_bias": vocabulary.row_share.copy()}
 
 
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_SCALE = np.float32(1 / math.sqrt(WIDTH))
+
+
+def _softmax(z: np.ndarray) -> np.ndarray:
+    """In place, over the last axis."""
+    z -= z.max(axis=-1, keepdims=True)
+    np.exp(z, out=z)
+    z /= z.sum(axis=-1, keepdims=True)
+    return z
+
+
+def _flat(m: np.ndarray) -> np.ndarray:
+    return m.reshape(-1, m.shape[-1])
 
 
 def _attend(w: Weights, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hidden states of windows of input rows, and what the backward pass needs."""
-    x = w["ids"][rows] + w["places"][: rows.shape[1]]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    a = q @ k.transpose(0, 2, 1)
-    a *= np.float32(1 / math.sqrt(WIDTH))
-    a += _MASK[: rows.shape[1], : rows.shape[1]]
-    a -= a.max(axis=2, keepdims=True)
-    np.exp(a, out=a)
-    a /= a.sum(axis=2, keepdims=True)
+    """What attention makes of each place in windows of input rows, and what the backward pass needs."""
+    x = w["ids"][rows] + w["places"]
+    x[:, 1:] += w["before"][rows[:, :-1]]
+    q, k, v = np.split((_flat(x) @ w["mixing"]).reshape(*rows.shape, -1), 3, axis=2)
+    a = (q * _SCALE) @ np.ascontiguousarray(k.transpose(0, 2, 1))
+    a += _MASK
+    _softmax(a)
     return x + a @ v, x, q, k, v, a
 
 
-def _gradients(w: Weights, rows: np.ndarray, kinds: np.ndarray, scored: np.ndarray) -> Weights:
+def _states(w: Weights, seen: np.ndarray) -> np.ndarray:
+    """The attended vectors, each beside a hidden layer over it."""
+    return np.concatenate([seen, np.maximum(seen @ w["up"] + w["lift"], 0)], axis=1)
+
+
+def _by_band(vocabulary: Vocabulary, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """The places of each class that has several rows, and these rows."""
+    order = np.argsort(kinds, kind="stable")
+    several = np.flatnonzero(vocabulary.stop - vocabulary.first > 1)
+    for band, lo, hi in zip(several, *(np.searchsorted(kinds[order], several, side) for side in ("left", "right"))):
+        if lo < hi:
+            yield order[lo:hi], slice(vocabulary.first[band], vocabulary.stop[band])
+
+
+def _row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    order = np.argsort(rows, kind="stable")
+    found, starts = np.unique(rows[order], return_index=True)
+    sums = np.zeros((size, values.shape[1]), np.float32)
+    sums[found] = np.add.reduceat(values[order], starts, axis=0)
+    return sums
+
+
+def _gradients(w: Weights, vocabulary: Vocabulary, inputs: np.ndarray, kinds: np.ndarray, rows: np.ndarray, scored: np.ndarray) -> Weights:
     """Slopes of the mean negative log probability of the scored places."""
-    h, x, q, k, v, a = _attend(w, rows)
-    z = h @ w["out"] + w["bias"]
-    z -= z.max(axis=2, keepdims=True)
-    np.exp(z, out=z)
-    z /= z.sum(axis=2, keepdims=True)
-    b, t = np.indices(rows.shape)
-    z[b, t, kinds] -= 1
-    z *= (scored / max(scored.sum(), 1)).astype(np.float32)[:, :, None]
-    flat = lambda m: m.reshape(-1, m.shape[-1])
-    g = {"out": flat(h).T @ flat(z), "bias": flat(z).sum(axis=0)}
-    dh = z @ w["out"].T
+    h, x, q, k, v, a = _attend(w, inputs)
+    kinds, rows = kinds[scored], rows[scored]
+    seen, share = h[scored], np.float32(1 / max(len(kinds), 1))
+    s = _states(w, seen)
+    z = _softmax(s @ w["classes"] + w["class_bias"])
+    z[np.arange(len(z)), kinds] -= 1
+    z *= share
+    g = {"classes": s.T @ z, "class_bias": z.sum(axis=0), "members": np.zeros_like(w["members"]), "member_bias": np.zeros_like(w["member_bias"])}
+    ds = z @ w["classes"].T
+    for places, band in _by_band(vocabulary, kinds):
+        z = _softmax(s[places] @ w["members"][band].T + w["member_bias"][band])
+        z[np.arange(len(z)), rows[places] - band.start] -= 1
+        z *= share
+        g["members"][band] += z.T @ s[places]
+        g["member_bias"][band] += z.sum(axis=0)
+        ds[places] += z @ w["members"][band]
+    du = ds[:, WIDTH:] * (s[:, WIDTH:] > 0)
+    g |= {"up": seen.T @ du, "lift": du.sum(axis=0)}
+    dh = np.zeros_like(h)
+    dh[scored] = ds[:, :WIDTH] + du @ w["up"].T
     da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
-    ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(1 / math.sqrt(WIDTH))
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    g |= {"query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv)}
-    dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    g["places"], g["ids"] = np.zeros_like(w["places"]), np.zeros_like(w["ids"])
-    g["places"][: rows.shape[1]] = dx.sum(axis=0)
-    np.add.at(g["ids"], rows.ravel(), flat(dx))
-    return g
+    da -= (da * a).sum(axis=2, keepdims=True)
+    da *= a
+    mixed = _flat(np.concatenate([da @ k * _SCALE, da.transpose(0, 2, 1) @ q * _SCALE, dv], axis=2))
+    dx = dh + (mixed @ w["mixing"].T).reshape(dh.shape)
+    return g | {
+        "mixing": _flat(x).T @ mixed, "places": dx.sum(axis=0), "ids": _row_sums(inputs.ravel(), _flat(dx), ROWS + 1),
+        "before": _row_sums(inputs[:, :-1].ravel(), _flat(dx[:, 1:]), ROWS + 1),
+    }
 
 
-def _improve(w: Weights, rows: np.ndarray, kinds: np.ndarray, scored: np.ndarray, steps: int, rate: float, seed: int) -> Weights:
+def _improve(w: Weights, vocabulary: Vocabulary, windows: tuple[np.ndarray, ...], steps: int, rate: float, seed: int) -> Weights:
     """Adam with a falling step size over batches of windows, all of which take their turn in random order."""
     rng, w = np.random.default_rng(seed), {k: v.copy() for k, v in w.items()}
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    order, size = rng.permutation(len(rows)), min(STEP, len(rows))
+    order, size = rng.permutation(len(windows[0])), min(STEP, len(windows[0]))
     for step in range(1, steps + 1):
         pick = order.take(np.arange((step - 1) * size, step * size), mode="wrap")
-        for k, g in _gradients(w, rows[pick], kinds[pick], scored[pick]).items():
-            first[k] += 0.1 * (g - first[k])
-            second[k] += 0.01 * (g * g - second[k])
-            pace = rate * (1 - 0.9 * step / steps)
-            w[k] -= pace * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
+        pace = np.float32(rate * (1 - 0.9 * step / steps) / (1 - 0.9**step))
+        spread = np.float32(1 / math.sqrt(1 - 0.99**step))
+        for k, g in _gradients(w, vocabulary, *(m[pick] for m in windows)).items():
+            first[k] += np.float32(0.1) * (g - first[k])
+            g *= g
+            second[k] += np.float32(0.01) * (g - second[k])
+            w[k] -= pace * first[k] / (np.sqrt(second[k]) * spread + np.float32(1e-8))
     return w
 
 
-def _windows(texts: list[np.ndarray], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows over texts of ids: input rows, output classes, places to score, and the places' index in all ids."""
+def _windows(texts: list[np.ndarray], vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """Windows over texts of ids: input rows, classes and rows to predict, places to score, and their index in all ids."""
     lengths = np.array([len(t) for t in texts])
     ids = np.concatenate(texts)
     starts = np.r_[0, np.cumsum(lengths)[:-1]]
@@ -130,42 +194,32 @@ def _windows(texts: list[np.ndarray], vocabulary: Vocabulary) -> tuple[np.ndarra
     nth = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
     places = (nth * step)[:, None] + np.arange(WINDOW)
     at = np.minimum(starts[of][:, None] + places, len(ids) - 1)
-    inputs = np.where(places == 0, INPUTS, vocabulary.row[ids][np.maximum(at - 1, 0)])
+    kinds, rows = vocabulary.kind[ids], vocabulary.row[ids]
+    inputs = np.where(places == 0, ROWS, rows[np.maximum(at - 1, 0)])
     scored = (places < lengths[of][:, None]) & ((np.arange(WINDOW) >= CONTEXT) | (nth == 0)[:, None])
-    return inputs, vocabulary.kind[ids][at], scored, at
+    return inputs, kinds[at], rows[at], scored, at
 
 
 def id_scores(w: Weights, vocabulary: Vocabulary, texts: list[np.ndarray]) -> np.ndarray:
     """The log probability of every id of the texts, one text after the other, each id given those before it."""
-    inputs, kinds, scored, at = _windows(texts, vocabulary)
+    inputs, kinds, rows, scored, at = _windows(texts, vocabulary)
     result = vocabulary.inner[np.concatenate(texts)]
-    mixing = np.concatenate([w["query"] / np.float32(math.sqrt(WIDTH)), w["key"], w["value"]], axis=1)
-    out, seen = np.vstack([w["out"], w["bias"]]), np.tri(WINDOW, dtype=np.float32)
-    # The large intermediate arrays are allocated once and stay in the processor's cache.
-    weight_space = np.empty((BATCH, WINDOW, WINDOW), np.float32)
-    class_space, ones = np.empty((BATCH * WINDOW, SINGLE + BANDS), np.float32), np.ones(SINGLE + BANDS, np.float32)
-    for lo in range(0, len(inputs), BATCH):
-        part = slice(lo, lo + BATCH)
-        mask = scored[part]
-        # As `_attend`, in fewer passes: sums are divided last, and no maximum is taken off before exp().
-        x = w["ids"][inputs[part]] + w["places"]
-        q, k, v = np.split((x.reshape(-1, WIDTH) @ mixing).reshape(len(x), WINDOW, 3 * WIDTH), 3, axis=2)
-        with np.errstate(over="ignore", invalid="ignore"):
-            a = np.matmul(q, np.ascontiguousarray(k.transpose(0, 2, 1)), out=weight_space[: len(x)])
-            np.exp(a, out=a)
-            a *= seen
-            h = x + a @ v / (a @ ones[:WINDOW])[:, :, None]
-            if not np.isfinite(h).all():
-                h = _attend(w, inputs[part])[0]
-            states = np.column_stack([h[mask], np.ones(np.count_nonzero(mask), np.float32)])
-            z = np.matmul(states, out, out=class_space[: len(states)])
-            right = z[np.arange(len(z)), kinds[part][mask]]
-            total = np.exp(z, out=z) @ ones
-        if not (np.isfinite(total).all() and total.all()):
-            z = states @ out
-            most = z.max(axis=1)
-            right, total = right - most, np.exp(z - most[:, None]).sum(axis=1)
-        result[at[part][mask]] += right - np.log(total)
+    for lo in range(0, len(inputs), BATCH * 16):
+        states, where = [], []
+        for part in (slice(i, i + BATCH) for i in range(lo, min(lo + BATCH * 16, len(inputs)), BATCH)):
+            states.append(_states(w, _attend(w, inputs[part])[0][scored[part]]))
+            z = states[-1] @ w["classes"] + w["class_bias"]
+            z -= z.max(axis=1, keepdims=True)
+            where.append(at[part][scored[part]])
+            right = z[np.arange(len(z)), kinds[part][scored[part]]]
+            result[where[-1]] += right - np.log(np.exp(z, out=z).sum(axis=1))
+        part = slice(lo, lo + BATCH * 16)
+        s, place, row = np.concatenate(states), np.concatenate(where), rows[part][scored[part]]
+        for places, band in _by_band(vocabulary, kinds[part][scored[part]]):
+            z = s[places] @ w["members"][band].T + w["member_bias"][band]
+            z -= z.max(axis=1, keepdims=True)
+            right = z[np.arange(len(z)), row[places] - band.start]
+            result[place[places]] += right - np.log(np.exp(z, out=z).sum(axis=1))
     return result
 
 
@@ -175,11 +229,6 @@ def _encoded(encoder: TextEncoder, texts: pa.Array, end: int) -> Iterator[np.nda
     return (np.append(ids, np.uint32(end)) for ids in encoder.encode(plain))
 
 
-def _pack(w: Weights) -> bytes:
-    np.savez(out := io.BytesIO(), **w)
-    return out.getvalue()
-
-
 @dataclass
 class AttentionModel:
     weights: Weights
@@ -205,11 +254,11 @@ def _id_counts(encoded: DataFrame, kind: str, size: int) -> np.ndarray:
     return counts
 
 
-def learn_model(docs: DataFrame, tokenizer: str, sample: int = 1500, steps: int = 400) -> AttentionModel:
+def learn_model(docs: DataFrame, tokenizer: str, sample: int = 1500, steps: int = 800) -> AttentionModel:
     """Train on the texts of `docs`, all of which count for the ids' frequencies and for the weights.
 
     sample: texts, chosen by a hash of doc_id, on which the first `steps` steps are made. From there the tasks improve
-    the weights on all the texts they hold, and each returns one set of weights (300 kB).
+    the weights on all the texts they hold, and Spark averages what they reach.
     """
     model = definition(tokenizer)
     end = TextEncoder.of(model).tokenizer.get_vocab_size()
@@ -228,9 +277,9 @@ def learn_model(docs: DataFrame, tokenizer: str, sample: int = 1500, steps: int
     vocabulary = Vocabulary.of(_id_counts(encoded, kind, end + 1))
     chosen = encoded.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     known = [np.frombuffer(x.as_py(), kind) for x in encoded.join(chosen, "doc_id").select("ids").toArrow().column("ids")]
-    weights = _new_weights()
+    weights = _new_weights(vocabulary)
     if known:
-        weights = _improve(weights, *_windows(known, vocabulary)[:3], steps, 0.02, 1)
+        weights = _improve(weights, vocabulary, _windows(known, vocabulary)[:4], steps, 0.015, 1)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mine, seen, held, size = weights, 0, [], 0
@@ -243,18 +292,20 @@ def learn_model(docs: DataFrame, tokenizer: str, sample: int = 1500, steps: int
         if held:
             mine, seen = _pass(mine, held), seen + size
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([_pack(mine)], pa.binary()), pa.array([seen], pa.int64())], ["weights", "seen"])
+            values = np.concatenate([[1.0], *(mine[k].ravel() for k in weights)]).astype(float) * seen
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["place", "value"])
 
     def _pass(w: Weights, held: list[np.ndarray]) -> Weights:
-        windows = _windows(held, vocabulary)[:3]
-        return _improve(w, *windows, -(-len(windows[0]) // STEP), 0.002, len(windows[0]))
-
-    total, sums = 0, {k: np.zeros(v.shape) for k, v in weights.items()}
-    for row in encoded.select("ids").mapInArrow(local, "weights binary, seen long").collect():  # one row per task
-        total += row.seen
-        for k, v in np.load(io.BytesIO(row.weights)).items():
-            sums[k] += row.seen * v
-    return AttentionModel({k: (v / total).astype(np.float32) for k, v in sums.items()} if total else weights, vocabulary, model, end)
+        windows = _windows(held, vocabulary)[:4]
+        return _improve(w, vocabulary, windows, -(-len(windows[0]) // STEP), 0.002, len(windows[0]))
+
+    # Spark adds up the tasks' weights place by place, so the driver gets one set, however many tasks there are.
+    summed = encoded.select("ids").mapInArrow(local, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
+    if len(summed):
+        values = summed.column("value").to_numpy()
+        parts = np.split((values[1:] / values[0]).astype(np.float32), np.cumsum([v.size for v in weights.values()])[:-1])
+        weights = {k: part.reshape(v.shape) for (k, v), part in zip(weights.items(), parts)}
+    return AttentionModel(weights, vocabulary, model, end)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:

@@ -239,17 +239,60 @@ def test_language_model_learns_from_every_text(spark):
     wanted = attention_lm.Vocabulary.of(np.bincount(ids, minlength=model.end + 1))
     assert (model.vocabulary.kind == wanted.kind).all() and np.allclose(model.vocabulary.inner, wanted.inner)
     rows = np.unique(wanted.row[ids[ids != model.end]])
-    moved = np.abs(model.weights["ids"] - attention_lm._new_weights()["ids"]).max(axis=1)
+    moved = np.abs(model.weights["ids"] - attention_lm._new_weights(wanted)["ids"]).max(axis=1)
     assert (moved[rows] > 1e-5).all()
 
 
 def test_windows_score_each_id_once():
     vocabulary = attention_lm.Vocabulary.of(np.ones(300))
     texts = [np.arange(n, dtype="<u4") % 300 for n in (1, 63, 64, 65, 112, 113, 500)]
-    _, _, scored, at = attention_lm._windows(texts, vocabulary)
+    *_, scored, at = attention_lm._windows(texts, vocabulary)
     assert sorted(at[scored]) == list(range(sum(map(len, texts))))
 
 
+def plain_log_probability(w, vocabulary, before, wanted):
+    """Of one id after those of `before`, all within one window, place by place."""
+    rows = [attention_lm.ROWS, *vocabulary.row[before]]
+    x = [w["ids"][r] + w["places"][i] + (w["before"][rows[i - 1]] if i else 0) for i, r in enumerate(rows)]
+    q, k, v = np.split(np.array(x, float) @ w["mixing"], 3, axis=1)
+    weights = np.exp(k @ q[-1] / math.sqrt(attention_lm.WIDTH))
+    h = x[-1] + weights @ v / weights.sum()
+    state = np.r_[h, np.maximum(h @ w["up"] + w["lift"], 0)]
+    classes = np.exp(state @ w["classes"] + w["class_bias"])
+    kind, row = vocabulary.kind[wanted], vocabulary.row[wanted]
+    band = np.arange(vocabulary.first[kind], vocabulary.stop[kind])
+    members = np.exp(w["members"][band] @ state + w["member_bias"][band])
+    return math.log(classes[kind] / classes.sum() * members[row - band[0]] / members.sum()) + vocabulary.inner[wanted]
+
+
+@pytest.mark.parametrize("size", [20, 300, 5000])
+def test_id_scores_equal_a_plain_loop_and_sum_to_one(size):
+    rng = np.random.default_rng(12)
+    vocabulary = attention_lm.Vocabulary.of((1000 / np.arange(1, size + 1)).astype(int))
+    w = attention_lm._new_weights(vocabulary)
+    texts = [rng.integers(0, size, n) for n in (1, 9, 40)]
+    wanted = [plain_log_probability(w, vocabulary, t[:i], t[i]) for t in texts for i in range(len(t))]
+    assert np.allclose(attention_lm.id_scores(w, vocabulary, texts), wanted, atol=1e-3)
+    after = [np.r_[texts[1][:4], i] for i in range(size)]
+    assert math.isclose(np.exp(attention_lm.id_scores(w, vocabulary, after)[4::5]).sum(), 1, rel_tol=1e-3)
+
+
+def test_slopes_of_the_language_model():
+    rng = np.random.default_rng(13)
+    vocabulary = attention_lm.Vocabulary.of(np.arange(400, 0, -1))
+    texts = [rng.integers(0, 400, n) for n in (30, 64, 100)]
+    w, windows = attention_lm._new_weights(vocabulary), attention_lm._windows(texts, vocabulary)[:4]
+    slopes = attention_lm._gradients(w, vocabulary, *windows)
+    for name, slope in slopes.items():
+        step = {k: v.copy() for k, v in w.items()}
+        length = 0.02 / np.linalg.norm(slope)
+        losses = []
+        for sign in (1, -1):
+            step[name] = w[name] + np.float32(sign * length) * slope
+            losses.append(-attention_lm.id_scores(step, vocabulary, texts).mean())
+        assert math.isclose((losses[0] - losses[1]) / (2 * length), (slope**2).sum(), rel_tol=0.03), name
+
+
 def test_license_notices(spark):
     texts = ["x\nLicensed under the Apache License, Version 2.0.\ny", "He was granted a license to fish.", "Released under the MIT License.", None, "", "plain words"]
     found = licenses.find_licenses(documents(spark, texts), licenses.train_license_model(spark)).collect()
