@@ -188,6 +188,15 @@ def late_order_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table(pl.LATE_SALES).selectExpr(*FACT_KEYS, *_ADDED).join(wh.table(pl.FACT), list(FACT_KEYS))
 
 
+def quarantine_retry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of each rejected row once later runs had brought some of the missing products and buyers."""
+    base = replayed_warehouse(spark, source_dir)
+    wh, first = base.clone_into(new_work_dir(spark, "retry")), run_seq(base, "initial")
+    tried = pl.retry_quarantine(spark, wh.root)
+    run = (F.col("run") - first).cast("int").alias("run")
+    return tried.select(run, "sales_order_id", "sales_order_detail_id", *(F.col(k).cast("long").alias(k) for k in FACT_KEYS), "loaded")
+
+
 def sales_by_source_ids(wh: Warehouse) -> DataFrame:
     """The fact by day, customer_id and product_id, all versions of a buyer or product together."""
     calendar = F.broadcast(wh.table(pl.D_DATE).select("date_key", "date_sql"))

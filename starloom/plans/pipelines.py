@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.dates import OPEN_END_2099, as_date
+from starloom.operators.keys import lookup_key
 from starloom.operators.scd2 import CUSTOMER_SPEC, PRODUCT_SPEC, DimensionSpec, Scd2Result, scd2
 from starloom.operators.transforms import current_rows, day_window, filter_online, merge_to_grain
 from starloom.plans import dimensions as dims
@@ -369,6 +370,35 @@ def backfill_late_orders(
     return LoadResult(wh, run.seq)
 
 
+def retry_quarantine(spark: SparkSession, root: str, progress: Progress | None = None) -> DataFrame:
+    """Look up the quarantined rows anew and load those that now have all keys and measures.
+
+    Buyers and products are those of the versions open now. Loaded rows are summed into new fact rows of the run that had
+    set them aside and leave the quarantine. The fact rows written before stay as they are: a row whose buyer or product
+    was missing gets a key that no earlier row could have. Dimensions and the watermark don't change, and without rows to
+    load nothing is written, so that a second retry adds nothing.
+
+    Returns every row that was in the quarantine, with its keys as found now, its `run` and whether it was `loaded`.
+    """
+    wh = Warehouse(spark, root)
+    lookups = key_lookups(wh.table(D_DATE), current_rows(wh.table(D_CUSTOMER)), current_rows(wh.table(D_PRODUCT)))
+    rows = wh.table(QUARANTINE, with_run=True).drop(*FACT_KEYS).withColumn("order_day", F.to_date("order_date"))
+    rows = lookup_key(rows, lookups.customers, "individual_customer_id", "individual_customer_key", "customer_id")
+    rows = lookup_key(rows, lookups.products, "product_id", "product_key", "line_product_id")
+    rows = lookup_key(rows, lookups.calendar, "date_sql", "date_key", "order_day")
+    tried = checkpointed(rows.select("run", *STAGED_COLUMNS, (~rejected_condition()).alias("loaded")))
+    runs = sorted(r["run"] for r in tried.where("loaded").select("run").distinct().collect())  # one number per load
+    if runs:
+        run = wh.begin("retry")
+        run.on_write = progress
+        for seq in runs:
+            own = tried.where(F.col("run") == seq)
+            run.append(FACT, fact_rows(own.where("loaded")), ("date_key",), seq)
+            run.replace_part(QUARANTINE, seq, own.where("not loaded").select(*STAGED_COLUMNS), ("sales_order_id",))
+        run.commit(wh.watermark())
+    return tried
+
+
 def full_load(
     spark: SparkSession,
     root: str,
