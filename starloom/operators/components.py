@@ -16,6 +16,9 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     rounds grows with the logarithm of the graph's size. Rounds are checkpointed to the session's shared checkpoint
     folder, so a lost executor costs no more than the running round. Null ends and self-links are ignored; an empty
     graph gives an empty result.
+
+    Joins are merge joins: a checkpoint keeps the size estimated from the files it came from, which can be far below the
+    number of links made of them, and a side taken for small would be gathered on the driver.
     """
     shared_dir(links.sparkSession)
     state = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
@@ -24,10 +27,10 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
         both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         # Larger neighbours move to the smallest one of each node.
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
+        large = both.where("b > a").join(low.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         # Smaller neighbours, and the node itself, hang on the smallest one.
-        small = large.join(low, "a")
+        small = large.join(low.hint("merge"), "a")
         state = (
             small.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .unionByName(small.select("a", F.col("low").alias("b")))

@@ -34,17 +34,18 @@ def name_groups(rows: DataFrame, key: str, name: Column) -> DataFrame:
     Names that differ by a replaced character are equal once the character at that place is gone, and a name that lacks
     a character of another equals that one without it. So every name is entered once for each of its characters, and
     equal entries are linked to one of them: links grow with the names' length, never with the square of a group.
+    Both sides of every join grow with the rows, so none is gathered on the driver.
     """
     named = rows.select(F.col(key).alias("a"), name.alias("name")).where("a is not null and name is not null")
     names = named.groupBy("name").agg(F.min("a").alias("b")).checkpoint()
-    same = named.join(names, "name").select("a", "b")
+    same = named.join(names.hint("merge"), "name").select("a", "b")
     places = F.sequence(F.lit(1), F.length("name"))
     shorter = names.select("name", F.col("b").alias("a"), F.explode(places).alias("place")).select(
         "a", "place", F.expr("concat(substr(name, 1, place - 1), substr(name, place + 1))").alias("name")
     )
     # No more names than there are characters agree in the rest and in the place of the one left out.
     replaced = shorter.select("a", F.min("a").over(Window.partitionBy("name", "place")).alias("b"))
-    inserted = shorter.join(names, "name").select("a", "b")
+    inserted = shorter.join(names.hint("merge"), "name").select("a", "b")
     groups = connected_components(same.unionByName(replaced).unionByName(inserted))
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    return groups.join(sizes, "component").select(F.col("node").alias(key), F.col("component").alias("group_id"), "members")
+    return groups.join(sizes.hint("merge"), "component").select(F.col("node").alias(key), F.col("component").alias("group_id"), "members")

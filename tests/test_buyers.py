@@ -106,6 +106,15 @@ def test_name_groups_equal_a_comparison_of_all_pairs(spark):
     assert name_groups(rows.limit(0), "id", F.col("name")).count() == 0
 
 
+def test_name_groups_gather_no_side_on_the_driver(spark):
+    rows = spark.range(3000).selectExpr("id", "concat('Buyer ', lpad(id, 9, '0')) as name")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert name_groups(rows, "id", F.col("name")).agg(F.max("members")).first()[0] == 3000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_persons_entered_twice(spark, tmp_path):
     apart = unicodedata.normalize("NFD", "JOSÉ")
     people = [("José", "Díaz"), (f" {apart}\t", "DÍAZ "), ("Jose", "Díaz"), ("Jo", "Ng"), ("Jo", None), ("Jo", " \n"), ("Al  Bo", "Ng"), ("al bo", "Nga"), ("la bo", "Ng")]
