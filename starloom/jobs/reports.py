@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.audits import EXACT_BELOW, approx_distinct
 from starloom.jobs.shared import RUNS, replayed_warehouse, src
-from starloom.operators.transforms import day_window, filter_online
+from starloom.operators.transforms import day_window, dealt_by, filter_online
 from starloom.plans import pipelines as pl
 from starloom.plans.quantiles import add_sales, sales_quantiles
 from starloom.runtime import new_work_dir
@@ -177,7 +177,8 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each product, the ten others that share most online orders with it; ties by smaller product id."""
     orders = filter_online(src(spark, source_dir, "src_order_header")).select("sales_order_id")
     catalogue = src(spark, source_dir, "src_product").select("product_id")
-    lines = src(spark, source_dir, "src_order_detail").select("sales_order_id", "product_id")
+    # Pairs outnumber lines many times over, so tasks are dealt by a bounded number of lines, not of bytes read.
+    lines = dealt_by(src(spark, source_dir, "src_order_detail").select("sales_order_id", "product_id"), "sales_order_id")
     basket = lines.join(orders, "sales_order_id", "left_semi").join(catalogue, "product_id", "left_semi").distinct()
     other = basket.withColumnRenamed("product_id", "other_product_id")
     # Each pair is counted once and then read from both sides; the counts grow with the catalogue, not the orders.

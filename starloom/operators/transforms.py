@@ -144,6 +144,15 @@ def merge_to_grain(
     return df.groupBy(*keys).agg(*aggs)
 
 
+def dealt_by(df: DataFrame, key: str, rows: int = 500_000) -> DataFrame:
+    """`df` partitioned by `key` into parts of about `rows` rows, so that what a task holds doesn't grow with the table.
+
+    There are at least as many parts as Spark's default parallelism. Rows of one key stay together.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))
+    return df.repartition(parts, key)
+
+
 def day_window(
     df: DataFrame, col: str, after: dt.date | str | None = None, through: dt.date | str | None = None
 ) -> DataFrame:

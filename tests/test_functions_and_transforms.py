@@ -110,3 +110,11 @@ def test_wall_clock_literals_ignore_the_session_time_zone(spark):
             assert tr.incremental_window(late, "t", "2013-12-31").count() == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_rows_dealt_by_a_key_fill_parts_of_bounded_size(spark):
+    rows = spark.range(40_000).selectExpr("id div 4 as key")
+    dealt = tr.dealt_by(rows, "key", rows=1000)
+    parts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.countDistinct("key").alias("keys")).collect()
+    assert len(parts) == 40 and max(p.n for p in parts) < 1500
+    assert sum(p["keys"] for p in parts) == 10_000  # no key in two parts
