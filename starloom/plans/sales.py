@@ -7,8 +7,8 @@ lookup or measure fails is rejected instead of silently dropped, and the rest ar
 
 Join order is chosen for scale. The customer key is looked up on the headers, before they are paired with lines
 (there are about 3.4 lines per order, so the shuffle by customer moves the smaller side). Headers and lines are paired
-by an inner join, which AQE may split on either side should one order carry a huge share of the lines, plus an anti
-join that adds the orders without lines (a left join could not be split on its line side). Product and calendar keys
+by an inner join in tasks of a bounded number of lines, should one order carry a huge share of the lines as well, plus
+an anti join that adds the orders without lines (a left join could not be split on its line side). Product and calendar keys
 come from sides whose size is checked or bounded before they are broadcast: the catalogue and the calendar do not
 grow with the orders.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import actual_unit_price
 from starloom.operators.keys import lookup_key
-from starloom.operators.transforms import computed_columns, day_window, filter_online, merge_to_grain
+from starloom.operators.transforms import computed_columns, day_window, dealt_by, filter_online, merge_to_grain
 
 FACT_KEYS = ("date_key", "individual_customer_key", "product_key")
 FACT_MEASURES = {"product_quantity": ("order_qty", "int"), "line_total": ("line_total", "decimal(38,6)")}
@@ -44,6 +44,8 @@ REJECT_COLUMNS = STAGED_COLUMNS[:8]
 LINE_COLUMNS = ("sales_order_detail_id", "sales_order_id", "product_id", "order_qty", "line_total")
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
+#: Order lines that a task sorts and compares at a time.
+TASK_LINES = 500_000
 
 
 def distinct_lines(lines: DataFrame, cols: Sequence[str] = LINE_COLUMNS) -> DataFrame:
@@ -51,13 +53,35 @@ def distinct_lines(lines: DataFrame, cols: Sequence[str] = LINE_COLUMNS) -> Data
     return lines.select(*cols).dropDuplicates()
 
 
+def by_order(heads: DataFrame, lines: DataFrame, distinct: bool = False, rows: int = TASK_LINES) -> DataFrame:
+    """`heads` joined with `lines`, or with their distinct rows, on the order id, in tasks of about `rows` lines.
+
+    Spark sizes tasks by the bytes shuffled. Lines take few of these but much memory while they are sorted and compared,
+    so tasks over a large table would spill. An order with more than `rows` lines doesn't fit such a task: its header is
+    sent to the lines where they are. There is at most one such order for every `rows` lines.
+    """
+    once = (lambda part: part.dropDuplicates()) if distinct else (lambda part: part)
+    if lines.count() <= rows * lines.sparkSession.sparkContext.defaultParallelism:
+        return heads.join(once(lines), "sales_order_id", "inner")
+    sizes = lines.groupBy("sales_order_id").count()
+    large = [r["sales_order_id"] for r in sizes.where(F.col("count") > rows).select("sales_order_id").collect()]
+    usual = lines
+    if large:
+        is_large = F.coalesce(F.col("sales_order_id").isin(large), F.lit(False))
+        usual = lines.where(~is_large)
+    found = heads.join(once(dealt_by(usual, "sales_order_id", rows)), "sales_order_id", "inner")
+    if large:
+        found = found.unionByName(F.broadcast(heads.where(is_large)).join(once(lines.where(is_large)), "sales_order_id", "inner"))
+    return found
+
+
 def order_lines(heads: DataFrame, lines: DataFrame, cols: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """Each header with each of its lines, identical repeated deliveries of a line counted once.
 
     Copies are dropped after the join, so that only lines of the orders at hand are compared; headers are unique, so
     no two different lines become equal. The comparison hashes whole rows, never one hot key.
     """
-    return heads.join(lines.select(*cols), "sales_order_id", "inner").dropDuplicates()
+    return by_order(heads, lines.select(*cols)).dropDuplicates()
 
 
 def pair_with_lines(heads: DataFrame, lines: DataFrame) -> DataFrame:
