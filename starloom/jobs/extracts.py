@@ -101,8 +101,8 @@ def daily_customer_product_sales(spark: SparkSession, source_dir: str) -> DataFr
         through=DAILY_SALES_END,
     ).select("sales_order_id", "customer_id", F.to_date("order_date").alias("order_day"))
     heads = heads.join(individual_customers(spark, source_dir).select("customer_id"), "customer_id", "left_semi")
-    lines = sales.distinct_lines(src(spark, source_dir, "src_order_detail"))
-    staged = lines.join(heads, "sales_order_id", "inner").join(
+    lines = src(spark, source_dir, "src_order_detail").select(*sales.LINE_COLUMNS)
+    staged = sales.by_order(heads, lines, distinct=True).join(
         src(spark, source_dir, "src_product").select("product_id"), "product_id", "left_semi"
     )
     return staged.groupBy("order_day", "customer_id", "product_id").agg(
