@@ -153,6 +153,27 @@ def dealt_by(df: DataFrame, key: str, rows: int = 500_000) -> DataFrame:
     return df.repartition(parts, key)
 
 
+def likely_among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """`df` without most of the rows whose `key` is not in `keys`; no other row is lost.
+
+    For a large table of which a join keeps a small part: what is dropped here need not be shuffled. Every key of `keys`
+    sets one of at least eight times as many bits, which are broadcast: 32 MB at most, however many keys there are.
+    """
+    size = min(max(8 * keys.count(), 1 << 15), 1 << 28)
+    # A bucket has 2^15 bits, kept as 512 numbers of 64 bits.
+    cell = F.pmod(F.xxhash64(key), F.lit(size)) + 1
+    marked = keys.where(F.col(key).isNotNull()).select(F.bitmap_bucket_number(cell).alias("_sl_bucket"), F.bitmap_bit_position(cell).alias("bit"))
+    word = lambda i: F.conv(F.hex(F.substring("bits", i * 8 + 1, F.lit(8))), 16, -10).cast("long")
+    words = F.transform(F.sequence(F.lit(0), F.lit(511)), word).alias("_sl_words")
+    marks = marked.groupBy("_sl_bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).select("_sl_bucket", words)
+    bit = F.bitmap_bit_position(cell)
+    place = F.shiftright(bit, 6).cast("int")
+    # Bytes rise from left to right, bits within a byte from right to left.
+    shift = (F.lit(56) - F.shiftleft(F.shiftright(bit, 3).bitwiseAND(F.lit(7)), 3) + bit.bitwiseAND(F.lit(7))).cast("int")
+    found = df.withColumn("_sl_bucket", F.bitmap_bucket_number(cell)).join(F.broadcast(marks), "_sl_bucket")
+    return found.where(F.getbit(F.get("_sl_words", place), shift) == 1).select(*df.columns)
+
+
 def day_window(
     df: DataFrame, col: str, after: dt.date | str | None = None, through: dt.date | str | None = None
 ) -> DataFrame:

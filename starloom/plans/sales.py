@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import actual_unit_price
 from starloom.operators.keys import lookup_key
-from starloom.operators.transforms import computed_columns, day_window, dealt_by, filter_online, merge_to_grain
+from starloom.operators.transforms import computed_columns, day_window, filter_online, likely_among, merge_to_grain
 
 FACT_KEYS = ("date_key", "individual_customer_key", "product_key")
 FACT_MEASURES = {"product_quantity": ("order_qty", "int"), "line_total": ("line_total", "decimal(38,6)")}
@@ -61,7 +61,8 @@ def by_order(heads: DataFrame, lines: DataFrame, distinct: bool = False, rows: i
     sent to the lines where they are. There is at most one such order for every `rows` lines.
     """
     once = (lambda part: part.dropDuplicates()) if distinct else (lambda part: part)
-    if lines.count() <= rows * lines.sparkSession.sparkContext.defaultParallelism:
+    total, parallelism = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
+    if total <= rows * parallelism:
         return heads.join(once(lines), "sales_order_id", "inner")
     sizes = lines.groupBy("sales_order_id").count()
     large = [r["sales_order_id"] for r in sizes.where(F.col("count") > rows).select("sales_order_id").collect()]
@@ -69,7 +70,7 @@ def by_order(heads: DataFrame, lines: DataFrame, distinct: bool = False, rows: i
     if large:
         is_large = F.coalesce(F.col("sales_order_id").isin(large), F.lit(False))
         usual = lines.where(~is_large)
-    found = heads.join(once(dealt_by(usual, "sales_order_id", rows)), "sales_order_id", "inner")
+    found = heads.join(once(usual.repartition(max(parallelism, -(-total // rows)), "sales_order_id")), "sales_order_id", "inner")
     if large:
         found = found.unionByName(F.broadcast(heads.where(is_large)).join(once(lines.where(is_large)), "sales_order_id", "inner"))
     return found
@@ -126,6 +127,8 @@ def stage_sales(
 ) -> DataFrame:
     """Staged rows of online orders in (after, through] with their three looked-up keys (see the module notes)."""
     heads = online_order_rows(orders, after, through)
+    # The extract holds the lines of all orders ever placed; those of other days and channels need not be shuffled.
+    lines = likely_among(lines, heads, "sales_order_id")
     heads = lookup_key(
         heads, lookups.customers, "individual_customer_id", "individual_customer_key", "customer_id", lookups.strict
     )

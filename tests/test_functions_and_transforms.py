@@ -118,3 +118,14 @@ def test_rows_dealt_by_a_key_fill_parts_of_bounded_size(spark):
     parts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.countDistinct("key").alias("keys")).collect()
     assert len(parts) == 40 and max(p.n for p in parts) < 1500
     assert sum(p["keys"] for p in parts) == 10_000  # no key in two parts
+
+
+def test_rows_likely_among_keys_keep_every_row_of_a_key(spark):
+    rows = spark.range(-30_000, 30_000).selectExpr("id div 2 as key", "id").unionByName(spark.sql("SELECT CAST(NULL AS long) AS key, 1L AS id"))
+    keys = spark.range(-20_000, 40_000, 100).selectExpr("id as key").unionByName(spark.sql("SELECT CAST(NULL AS long) AS key"))
+    found = tr.likely_among(rows, keys, "key")
+    assert found.columns == ["key", "id"]
+    wanted = rows.join(keys, "key", "left_semi")
+    assert wanted.count() > 0 and wanted.exceptAll(found).isEmpty() and found.exceptAll(rows).isEmpty()
+    assert found.count() < wanted.count() + 0.2 * rows.count()
+    assert tr.likely_among(rows, keys.limit(0), "key").isEmpty()
